@@ -31,6 +31,19 @@ def strict_json(text: Column) -> Column:
     return F.when((one == 1) & (two == 2), F.try_parse_json(text))
 
 
+def with_parsed_json(df, text: str, alias: str = "doc", keep: list[str] | None = None):
+    """Add ``alias``, the :func:`strict_json` parse of column ``text``.
+
+    The parse goes through a one-element ``inline``, so the VARIANT is an
+    output of a generator: filters on fields derived from it are not pushed
+    below it, and the text is parsed once per row instead of once per
+    field lookup in each filter.
+    """
+    keep = list(df.columns) if keep is None else keep
+    parsed = F.inline(F.array(F.struct(strict_json(F.col(text)).alias(alias))))
+    return df.select(*keep, parsed)
+
+
 def variant_field(doc: Column, path: str) -> Column:
     """A field of a VARIANT by JSON path; null when absent or under a non-object."""
     return F.try_variant_get(doc, path, "variant")

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.columns import json_kind, strict_json, tumbling_window, variant_field
+from changelake.functions.columns import json_kind, tumbling_window, variant_field, with_parsed_json
 from changelake.operators.batches import EMPTY_BATCH_ID, batch_fingerprints, surviving_batches
 from changelake.operators.dedupe import dedupe_in_batch, first_per_key
 from changelake.operators.enrich import enrich_frame, reject_reason
@@ -43,7 +43,7 @@ class FeedBatches:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every feed row with ``doc`` (null when the payload is not JSON)."""
-        return self.feed.select(*FEED_META, "payload", strict_json(F.col("payload")).alias("doc"))
+        return with_parsed_json(self.feed, "payload", "doc", FEED_META + ["payload"])
 
     @cached_property
     def received(self) -> DataFrame:

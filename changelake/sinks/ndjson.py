@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.columns import partition_day, partition_hour, strict_json, variant_field
+from changelake.functions.columns import partition_day, partition_hour, variant_field, with_parsed_json
 from changelake.schemas import ENRICHED
 
 # Time text accepted in delivered lines: seconds, with an optional fraction.
@@ -49,9 +49,8 @@ def land_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     fields = ENRICHED.fields
     names = [f"_v{i}" for i in range(len(fields))]
-    parsed = lines.select(
-        "line_id", "line", "received_at", strict_json(F.col("line")).alias("doc"),
-        F.substring(F.ltrim(F.col("line"), F.lit(" \t\r\n")), 1, 1).alias("_first"),
+    parsed = with_parsed_json(lines, "line", "doc", ["line_id", "line", "received_at"]).withColumn(
+        "_first", F.substring(F.ltrim(F.col("line"), F.lit(" \t\r\n")), 1, 1)
     )
     looked = parsed.select(
         "*", *[variant_field(F.col("doc"), f"$.{f.name}").alias(n) for n, f in zip(names, fields)]

@@ -1,0 +1,64 @@
+"""The feed jobs against an independent row-at-a-time model of the rules,
+on the generated tables and on the copy with odd rows."""
+
+import pandas as pd
+import pytest
+
+import feed_model
+from changelake.plans import feed
+from changelake.sources.tables import read_table
+
+
+def _utc(value):
+    if value is None or (isinstance(value, float) and pd.isna(value)):
+        return None
+    ts = pd.Timestamp(value)
+    return ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
+
+
+def _norm(rows, cols):
+    out = []
+    for r in rows:
+        out.append(tuple(_utc(r[c]) if c in ("event_time", "ingested_at", "window_start", "processed_at") else r[c] for c in cols))
+    return sorted(out, key=repr)
+
+
+def _feed_rows(spark, folder):
+    return [r.asDict() for r in read_table(spark, folder, "change_feed").collect()]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def case(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
+    return folder, feed_model.run(_feed_rows(spark, folder))
+
+
+def test_enrich_events_match_model(spark, case):
+    folder, (enriched, _, _) = case
+    cols = ["seq", "batch_no", "event_id", "event_time", "event_type", "wiki", "domain", "title", "user",
+            "is_bot", "is_minor", "namespace", "length_old", "length_new", "bytes_changed", "ingested_at"]
+    got = _norm([r.asDict() for r in feed.enrich_events(spark, folder).collect()], cols)
+    want = _norm(enriched, cols)
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_batch_summary_matches_model(spark, case):
+    folder, (_, summaries, _) = case
+    cols = ["batch_no", "batch_id", "processed_at", "received", "enriched", "dropped", "duplicates", "windows"]
+    got = _norm([r.asDict() for r in feed.feed_batches(spark, folder).summary.collect()], cols)
+    assert got == _norm(list(summaries.values()), cols)
+
+
+def test_window_partials_match_model(spark, case):
+    folder, (_, _, partials) = case
+    cols = ["window_start", "wiki", "event_count", "edit_count", "new_page_count", "bot_count",
+            "total_bytes_changed", "abs_bytes_changed", "batch_id", "processed_at", "dt", "hour"]
+    got = _norm([r.asDict() for r in feed.window_partials(spark, folder).collect()], cols)
+    assert got == _norm(partials, cols)
+
+
+def test_summary_law(spark, case):
+    folder, _ = case
+    for r in feed.feed_batches(spark, folder).summary.collect():
+        assert r.received == r.enriched + r.dropped + r.duplicates
