@@ -81,3 +81,37 @@ def reconcile(events: DataFrame, partials: DataFrame) -> DataFrame:
 
 def partials_events_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(read_table(spark, tables_dir, "landed_events"), read_table(spark, tables_dir, "landed_partials"))
+
+
+# Plain SQL (DuckDB dialect) over the named tables, stating what the reports
+# above return; tests compare the Spark jobs with them.
+
+PARTITION_INVENTORY_SQL = """
+SELECT 'events' AS table_name, dt, hour, count(*) AS rows, count(DISTINCT batch_id) AS batches,
+       min(event_time) AS min_time, max(event_time) AS max_time
+FROM landed_events GROUP BY dt, hour
+UNION ALL
+SELECT 'partials', dt, hour, count(*), count(DISTINCT batch_id), min(window_start), max(window_start)
+FROM landed_partials GROUP BY dt, hour
+"""
+
+REPLAYED_BATCHES_SQL = """
+SELECT batch_id, count(DISTINCT processed_at) AS writes, count(DISTINCT (dt, hour)) AS partitions,
+       min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at, count(*) AS rows
+FROM landed_partials GROUP BY batch_id
+HAVING count(DISTINCT processed_at) > 1 OR count(DISTINCT (dt, hour)) > 1
+"""
+
+PARTIALS_EVENTS_RECONCILE_SQL = """
+WITH p AS (SELECT batch_id, CAST(sum(event_count) AS BIGINT) AS partial_events, min(dt) AS first_dt
+           FROM landed_partials GROUP BY batch_id),
+     e AS (SELECT batch_id, count(*) AS event_rows FROM landed_events GROUP BY batch_id),
+     j AS (SELECT coalesce(p.batch_id, e.batch_id) AS batch_id, coalesce(partial_events, 0) AS partial_events,
+                  coalesce(event_rows, 0) AS event_rows, e.batch_id IS NOT NULL AS in_events, first_dt
+           FROM p FULL OUTER JOIN e ON p.batch_id = e.batch_id)
+SELECT batch_id, partial_events, event_rows,
+       CASE WHEN event_rows = 0 THEN 'events_missing' WHEN partial_events = 0 THEN 'partials_missing'
+            ELSE 'count_mismatch' END AS status
+FROM j
+WHERE (in_events OR first_dt >= (SELECT min(dt) FROM landed_events)) AND partial_events <> event_rows
+"""

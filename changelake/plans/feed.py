@@ -348,3 +348,23 @@ def ingest_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+# Plain SQL (DuckDB dialect) over the named tables, stating what the reports
+# above return; tests compare the Spark jobs with them.
+
+PARTITION_KEY_SKEW_SQL = """
+SELECT shard_id, partition_key, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY shard_id) AS share
+FROM change_feed GROUP BY shard_id, partition_key
+"""
+
+INGEST_FRESHNESS_SQL = """
+WITH b AS (SELECT batch_no, min(polled_at) AS polled_at,
+                  (epoch_us(min(polled_at)) - epoch_us(min(arrived_at))) / 1e6 AS delay
+           FROM change_feed GROUP BY batch_no)
+SELECT to_timestamp(floor(epoch(polled_at) / 3600) * 3600) AS hour_start, count(*) AS batches,
+       max(delay) AS max_delay_seconds, avg(delay) AS mean_delay_seconds,
+       CAST(count(*) FILTER (WHERE delay > 60) AS BIGINT) AS slow_batches
+FROM b GROUP BY 1
+"""

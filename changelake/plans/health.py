@@ -90,3 +90,43 @@ def consumer_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("errors") / F.col("invocations")).cast("double").alias("error_rate"),
         "max_iterator_age_ms", "records", "max_duration_ms",
     )
+
+
+# Plain SQL (DuckDB dialect) over the named tables, stating what the reports
+# above return; tests compare the Spark jobs with them.
+
+CONSUMER_ERROR_ALARM_SQL = """
+SELECT consumer, to_timestamp(floor(epoch(started_at) / 300) * 300) AS period_start,
+       count(DISTINCT invocation_id) AS errors
+FROM consumer_invocations WHERE status = 'error' GROUP BY 1, 2
+"""
+
+CONSUMER_LAG_ALARM_SQL = """
+WITH p AS (
+  SELECT consumer, CAST(floor(epoch(started_at) / 60) AS BIGINT) AS m, max(iterator_age_ms) AS max_age_ms
+  FROM consumer_invocations GROUP BY 1, 2)
+SELECT a.consumer, to_timestamp(a.m * 60) AS period_start, a.max_age_ms
+FROM p a JOIN p b ON b.consumer = a.consumer AND b.m = a.m - 1
+         JOIN p c ON c.consumer = a.consumer AND c.m = a.m - 2
+WHERE a.max_age_ms > 60000 AND b.max_age_ms > 60000 AND c.max_age_ms > 60000
+"""
+
+CONSUMER_HEALTH_DAILY_SQL = """
+WITH t AS (SELECT DISTINCT ON (invocation_id) * FROM consumer_invocations)
+SELECT consumer, CAST(timezone('UTC', started_at) AS DATE) AS day, count(*) AS invocations,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS errors,
+       count(*) FILTER (WHERE status = 'error') / count(*) AS error_rate,
+       max(iterator_age_ms) AS max_iterator_age_ms,
+       CAST(coalesce(sum(CASE WHEN status = 'ok' THEN record_count END), 0) AS BIGINT) AS records,
+       max(duration_ms) AS max_duration_ms
+FROM t GROUP BY 1, 2
+"""
+
+INVOCATION_RETRIES_SQL = """
+WITH t AS (SELECT DISTINCT ON (invocation_id) * FROM consumer_invocations)
+SELECT batch_no, arg_max(consumer, (started_at, invocation_id)) AS consumer,
+       arg_max(shard_id, (started_at, invocation_id)) AS shard_id, count(*) AS attempts,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS errors, min(started_at) AS first_started_at,
+       max(started_at) AS last_started_at, arg_max(status, (started_at, invocation_id)) AS final_status
+FROM t GROUP BY batch_no HAVING count(*) > 1
+"""

@@ -1,4 +1,28 @@
-"""Plain SQL statements of what some reports return, over the named tables
-(DuckDB dialect).  Tests compare the Spark jobs with them."""
+"""The plain SQL statements kept beside the reports, by report name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from changelake.plans import audits, dashboards, events, feed, health
+
+ORACLE_SQL: dict[str, str] = {
+    "edits_per_minute": dashboards.EDITS_PER_MINUTE_SQL,
+    "busiest_wikis": dashboards.BUSIEST_WIKIS_SQL,
+    "wiki_time_series": dashboards.WIKI_TIME_SERIES_SQL,
+    "bot_share": dashboards.BOT_SHARE_SQL,
+    "bot_share_by_wiki": dashboards.BOT_SHARE_BY_WIKI_SQL,
+    "top_partials": dashboards.TOP_PARTIALS_SQL,
+    "hourly_wiki_rollup": dashboards.HOURLY_WIKI_ROLLUP_SQL,
+    "largest_changes": dashboards.LARGEST_CHANGES_SQL,
+    "namespace_breakdown": events.NAMESPACE_BREAKDOWN_SQL,
+    "change_size_histogram": events.CHANGE_SIZE_HISTOGRAM_SQL,
+    "daily_wiki_summary": events.DAILY_WIKI_SUMMARY_SQL,
+    "top_users": events.TOP_USERS_SQL,
+    "top_titles": events.TOP_TITLES_SQL,
+    "consumer_error_alarm": health.CONSUMER_ERROR_ALARM_SQL,
+    "consumer_lag_alarm": health.CONSUMER_LAG_ALARM_SQL,
+    "consumer_health_daily": health.CONSUMER_HEALTH_DAILY_SQL,
+    "invocation_retries": health.INVOCATION_RETRIES_SQL,
+    "partition_inventory": audits.PARTITION_INVENTORY_SQL,
+    "replayed_batches": audits.REPLAYED_BATCHES_SQL,
+    "partials_events_reconcile": audits.PARTIALS_EVENTS_RECONCILE_SQL,
+    "partition_key_skew": feed.PARTITION_KEY_SKEW_SQL,
+    "ingest_freshness": feed.INGEST_FRESHNESS_SQL,
+}
