@@ -80,11 +80,16 @@ class FeedBatches:
         """The partials table: surviving batches' rows with batch_no."""
         return self.partials_by_batch.join(self.survivors, "batch_no").select("batch_no", *PARTIALS_COLUMNS)
 
+    @cached_property
+    def events_with_batch(self) -> DataFrame:
+        """Surviving batches' kept rows: the events columns plus batch_no."""
+        joined = self.kept.join(self.survivors.select("batch_no", "batch_id", "dt", "hour"), "batch_no")
+        return joined.select(*EVENTS_COLUMNS, "batch_no")
+
     @cached_property
     def events(self) -> DataFrame:
         """The landed events table: surviving batches' kept rows."""
-        joined = self.kept.join(self.survivors.select("batch_no", "batch_id", "dt", "hour"), "batch_no")
-        return joined.select(*EVENTS_COLUMNS)
+        return self.events_with_batch.select(*EVENTS_COLUMNS)
 
     @cached_property
     def summary(self) -> DataFrame:

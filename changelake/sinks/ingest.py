@@ -9,8 +9,10 @@ Layout under a lake folder::
 Rows are keyed by (dt, hour, batch_id) (summaries by (dt, hour,
 batch_no)), and a write replaces earlier rows with the same key, so
 replaying a batch replaces exactly its own output and a later batch with
-the same fingerprint in the same hour replaces the earlier one.  Batches
-are written in batch_no order, so the highest batch_no's rows remain.
+the same fingerprint in the same hour replaces the earlier one.  Files
+also keep the batch_no that wrote each row, and a clash between two
+batches keeps the higher batch_no, so the highest batch_no's rows remain
+whatever order the batches are written in.
 Batches that kept no event write no events or partials.
 """
 
@@ -25,6 +27,10 @@ from changelake.sinks.lake import read_back, replace_by_key
 from pyspark.sql import types as T
 
 BATCH_KEY = ["dt", "hour", "batch_id"]
+# Stored layouts: the declared columns plus the batch_no that wrote them,
+# which decides clashes between batches with the same key.
+EVENTS_STORED = T.StructType(EVENTS.fields + [T.StructField("batch_no", T.LongType())])
+PARTIALS_STORED = T.StructType(PARTIALS.fields + [T.StructField("batch_no", T.LongType())])
 SUMMARY_WITH_PARTITIONS = T.StructType(
     BATCH_SUMMARY.fields + [T.StructField("dt", T.StringType()), T.StructField("hour", T.StringType())]
 )
@@ -50,8 +56,8 @@ def land(batches, lake: str) -> dict:
     """
     kept = batches.kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_by_key(batches.events, events_path(lake), EVENTS, BATCH_KEY)
-        replace_by_key(batches.partials.select(*PARTIALS_COLUMNS), partials_path(lake), PARTIALS, BATCH_KEY)
+        replace_by_key(batches.events_with_batch, events_path(lake), EVENTS_STORED, BATCH_KEY, version="batch_no")
+        replace_by_key(batches.partials, partials_path(lake), PARTIALS_STORED, BATCH_KEY, version="batch_no")
         summary = batches.summary.withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn(
             "hour", F.date_format("processed_at", "HH")
         )

@@ -41,35 +41,50 @@ def _partition_dir(path: str, partition_by: list[str], values) -> str:
 
 
 def replace_by_key(df: DataFrame, path: str, schema: T.StructType, keys: list[str],
-                   partition_by: list[str] | None = None) -> dict:
-    """Land ``df`` so that its rows replace any earlier rows with the same
+                   partition_by: list[str] | None = None, version: str | None = None) -> dict:
+    """Land ``df`` so that its rows replace earlier rows with the same
     ``keys`` in the same partition, and leave every other row alone.
 
-    The common case, no key already landed in the partitions ``df`` touches,
-    is a plain append.  When keys collide (a replay), only the affected
-    partitions are rewritten: their surviving old rows plus the new rows
-    are written to a staging folder, and each partition folder is swapped
+    With ``version``, the side with the higher version wins a clash (ties
+    go to the new rows), so the outcome does not depend on write order.
+    The common case, no key already landed in the partitions ``df``
+    touches, is a plain append.  When the new rows win a clash, only the
+    affected partitions are rewritten: their surviving old rows plus the
+    new rows go to a staging folder, and each partition folder is swapped
     in with two renames, so readers see the old or the new partition, never
     a mix.  ``keys`` must include the partition columns.
     """
     spark = df.sparkSession
     partition_by = partition_by or ["dt", "hour"]
+    columns = schema.fieldNames()
+    df = df.select(*columns)
     touched = [tuple(r) for r in df.select(*partition_by).distinct().collect()]
     if not touched or not fs.exists(spark, path):
         write_partitioned(df, path, partition_by, mode="append")
         return {"appended": len(touched), "rewritten": 0}
     existing = spark.read.schema(schema).parquet(path)
     in_touched = F.struct(*partition_by).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
-    old_keys = existing.where(in_touched).select(*keys).distinct()
-    clashes = df.select(*keys).distinct().join(old_keys, keys, "left_semi")
-    affected = [tuple(r) for r in clashes.select(*partition_by).distinct().collect()]
-    if not affected:
+    version_of = (lambda d, name: d.groupBy(*keys).agg(F.max(version).alias(name))) if version else (
+        lambda d, name: d.select(*keys).distinct().withColumn(name, F.lit(0)))
+    clashes = version_of(df, "_new").join(version_of(existing.where(in_touched), "_old"), keys)
+    clash_rows = clashes.collect()
+    if not clash_rows:
         write_partitioned(df, path, partition_by, mode="append")
         return {"appended": len(touched), "rewritten": 0}
+    # The clash set has one row per colliding key (a batch), so it is pinned
+    # as a small local table: the decisions must not be re-read from files
+    # that the swap below moves away.
+    key_schema = T.StructType([df.schema[k] for k in keys])
+    new_wins = spark.createDataFrame([tuple(r[k] for k in keys) for r in clash_rows if r["_new"] >= r["_old"]], key_schema)
+    old_wins = spark.createDataFrame([tuple(r[k] for k in keys) for r in clash_rows if r["_new"] < r["_old"]], key_schema)
+    incoming = df.join(old_wins, keys, "left_anti")
+    affected = sorted({tuple(r[c] for c in partition_by) for r in clash_rows if r["_new"] >= r["_old"]})
+    if not affected:
+        write_partitioned(incoming, path, partition_by, mode="append")
+        return {"appended": len(touched), "rewritten": 0}
     is_affected = F.struct(*partition_by).isin([F.struct(*[F.lit(v) for v in t]) for t in affected])
-    kept_old = existing.where(is_affected).join(clashes, keys, "left_anti")
-    columns = schema.fieldNames()
-    rewritten = kept_old.select(*columns).unionByName(df.where(is_affected).select(*columns))
+    kept_old = existing.where(is_affected).join(new_wins, keys, "left_anti")
+    rewritten = kept_old.select(*columns).unionByName(incoming.where(is_affected))
     staging = path.rstrip("/") + f"_staging_{uuid.uuid4().hex[:8]}"
     retired = path.rstrip("/") + f"_retired_{uuid.uuid4().hex[:8]}"
     write_partitioned(rewritten, staging, partition_by, mode="overwrite")
@@ -82,6 +97,5 @@ def replace_by_key(df: DataFrame, path: str, schema: T.StructType, keys: list[st
             fs.rename(spark, new, live)
     fs.delete(spark, staging)
     fs.delete(spark, retired)
-    rest = df.where(~is_affected)
-    write_partitioned(rest, path, partition_by, mode="append")
+    write_partitioned(incoming.where(~is_affected), path, partition_by, mode="append")
     return {"appended": len(touched) - len(affected), "rewritten": len(affected)}
