@@ -1,52 +1,12 @@
-"""Per-batch context: fingerprint, clock, partitions and the overwrite rule.
+"""Per-batch constants of the ingest path.
 
-A batch's output lands under (dt, hour, batch_id).  A later batch with the
-same fingerprint in the same processing hour overwrites it, so a replayed
-batch replaces its own output instead of adding to it.
+A batch's output lands under its processing (dt, hour) keyed by its
+fingerprint; a later batch with the same fingerprint in the same hour
+overwrites it, so a replayed batch replaces its own output instead of adding
+to it.  The fingerprint and the overwrite rule are computed with the
+partials, in :func:`changelake.plans.feed.ranked_batch_partials`.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from changelake.functions.columns import id_digest, partition_day, partition_hour
-
 # SHA-1 of the empty string, cut to 16 hex digits: the fingerprint of a batch
 # that kept no event.
 EMPTY_BATCH_ID = "da39a3ee5e6b4b0d"
-
-
-def batch_fingerprints(kept: DataFrame, batch: str = "batch_no", clock: str = "polled_at") -> DataFrame:
-    """One row per batch with kept rows: ``batch``, ``batch_id``,
-    ``processed_at``, ``dt`` and ``hour``.
-
-    The fingerprint is order-independent: SHA-1 over the batch's sorted
-    distinct kept ids (code-point order) joined by ``|``.  It gathers one
-    batch's ids in one row; a micro-batch is bounded by the source's record
-    limit per read, so this row stays small.  The ids are already distinct
-    per batch after de-duplication, and ``collect_list`` combines partially
-    before the shuffle.
-    """
-    grouped = kept.groupBy(batch).agg(
-        F.array_sort(F.collect_list("event_id")).alias("_ids"),
-        F.min(clock).alias("processed_at"),
-    )
-    return grouped.select(
-        batch,
-        id_digest(F.col("_ids")).alias("batch_id"),
-        "processed_at",
-        partition_day(F.col("processed_at")).alias("dt"),
-        partition_hour(F.col("processed_at")).alias("hour"),
-    )
-
-
-def surviving_batches(fingerprints: DataFrame, batch: str = "batch_no") -> DataFrame:
-    """Batches whose output remains after the overwrite rule: of batches with
-    equal batch_id, dt and hour only the highest ``batch`` remains."""
-    window = Window.partitionBy("batch_id", "dt", "hour")
-    return (
-        fingerprints.withColumn("_last", F.max(batch).over(window))
-        .where(F.col(batch) == F.col("_last"))
-        .drop("_last")
-    )

@@ -15,11 +15,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.columns import json_kind, tumbling_window, variant_field, with_parsed_json
-from changelake.operators.batches import EMPTY_BATCH_ID, batch_fingerprints, surviving_batches
+from pyspark.sql import Window
+
+from changelake.functions.columns import (
+    id_digest,
+    json_kind,
+    partition_day,
+    partition_hour,
+    tumbling_window,
+    variant_field,
+    with_parsed_json,
+)
+from changelake.operators.batches import EMPTY_BATCH_ID
 from changelake.operators.dedupe import dedupe_in_batch, first_per_key
 from changelake.operators.enrich import enrich_frame, reject_reason
-from changelake.operators.partials import rollup, window_measures
+from changelake.operators.partials import measure_columns, rollup, with_window
 from changelake.schemas import ENRICHED_COLUMNS, EVENTS_COLUMNS, MEASURES, PARTIALS_COLUMNS
 from changelake.sources.tables import read_table
 
@@ -73,23 +83,42 @@ class FeedBatches:
         return dedupe_in_batch(self.valid)
 
     @cached_property
-    def fingerprints(self) -> DataFrame:
-        return batch_fingerprints(self.kept)
-
-    @cached_property
-    def survivors(self) -> DataFrame:
-        """Batches whose output remains after same-key batches overwrite."""
-        return surviving_batches(self.fingerprints)
+    def ranked_partials(self) -> DataFrame:
+        """Partials of every batch, each with its batch's fingerprint, clock,
+        partitions and ``_last``, the highest batch_no sharing its
+        (batch_id, dt, hour).
+
+        The fingerprint is built from the partial rows (ids collected per
+        row, then gathered per batch by a window), so partials and
+        fingerprints come from one pass over the kept rows and the payloads
+        are parsed once.
+        """
+        return ranked_batch_partials(self.kept, self.window_seconds)
 
     @cached_property
     def partials_by_batch(self) -> DataFrame:
         """Partials of every batch before the overwrite rule, with batch_no."""
-        return window_measures(self.kept, ["batch_no"], self.window_seconds)
+        return self.ranked_partials.select("batch_no", *PARTIALS_COLUMNS)
+
+    @cached_property
+    def fingerprints(self) -> DataFrame:
+        """One row per batch with kept rows: batch_no, batch_id, processed_at, dt, hour."""
+        return self.ranked_partials.groupBy("batch_no").agg(
+            F.first("batch_id").alias("batch_id"), F.first("processed_at").alias("processed_at"),
+            F.first("dt").alias("dt"), F.first("hour").alias("hour"),
+        )
 
     @cached_property
     def partials(self) -> DataFrame:
         """The partials table: surviving batches' rows with batch_no."""
-        return self.partials_by_batch.join(self.survivors, "batch_no").select("batch_no", *PARTIALS_COLUMNS)
+        return self.ranked_partials.where(F.col("batch_no") == F.col("_last")).select("batch_no", *PARTIALS_COLUMNS)
+
+    @cached_property
+    def survivors(self) -> DataFrame:
+        """Batches whose output remains after same-key batches overwrite."""
+        return self.partials.groupBy("batch_no").agg(
+            F.first("batch_id").alias("batch_id"), F.first("dt").alias("dt"), F.first("hour").alias("hour")
+        )
 
     @cached_property
     def events_with_batch(self) -> DataFrame:
@@ -135,6 +164,28 @@ class FeedBatches:
         )
 
 
+def ranked_batch_partials(kept: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Per batch, window and wiki: the six measures, the batch's fingerprint
+    (SHA-1 over its sorted kept ids), processed_at, dt, hour and ``_last``.
+
+    A batch's ids are gathered in one window partition; a micro-batch is
+    bounded by the source's record limit per read, so this stays small.
+    """
+    parts = with_window(kept, window_seconds).groupBy("batch_no", "window_start", "wiki").agg(
+        *measure_columns(), F.collect_list("event_id").alias("_ids"), F.min("polled_at").alias("processed_at"),
+    )
+    per_batch = Window.partitionBy("batch_no")
+    ids = F.array_sort(F.flatten(F.collect_list("_ids").over(per_batch)))
+    fingerprinted = parts.select(
+        "*",
+        id_digest(ids).alias("batch_id"),
+        partition_day(F.min("processed_at").over(per_batch)).alias("dt"),
+        partition_hour(F.min("processed_at").over(per_batch)).alias("hour"),
+    ).drop("_ids")
+    same_key = Window.partitionBy("batch_id", "dt", "hour")
+    return fingerprinted.withColumn("_last", F.max("batch_no").over(same_key))
+
+
 def feed_batches(spark: SparkSession, tables_dir: str) -> FeedBatches:
     return FeedBatches(read_table(spark, tables_dir, "change_feed"))
 
@@ -321,8 +372,6 @@ def payload_field_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per shard and routing key, with each key's share of its shard."""
-    from pyspark.sql import Window
-
     feed = read_table(spark, tables_dir, "change_feed")
     counts = feed.groupBy("shard_id", "partition_key").agg(F.count(F.lit(1)).alias("rows"))
     shard_total = F.sum("rows").over(Window.partitionBy("shard_id"))
