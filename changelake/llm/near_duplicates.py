@@ -154,7 +154,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = 5,
     first = saved(spark, first, "distinct-texts")
     pairs = saved(spark, _candidates(spark, first.select(F.col("first_id").alias("doc_id"), "bands")), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(spark, docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = saved(spark, docs.join(involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     both = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("hub_text")), "b")
     links = both.select("a", "b", "text", "hub_text").mapInPandas(_confirm(width, percent), "a long, b long")
     groups = connected_components(spark, links)

@@ -87,7 +87,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_chars: int =
         upper = cut
 
     surplus = lines.join(runs.settled(), KEY).where("doc_id != last_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("at").alias("dropped"))
-    marked = docs.join(surplus, F.col("doc_id") == F.col("id"), "left")
+    marked = docs.join(surplus.hint("merge"), F.col("doc_id") == F.col("id"), "left")
     none = F.expr("cast(array() as array<int>)")
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", none))
     return marked.withColumn("stay", stay).select(

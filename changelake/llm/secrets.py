@@ -23,6 +23,8 @@ TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 
 # The models cover the characters from '+' to 'z'.
 FIRST, CODES = ord("+"), ord("z") - ord("+") + 1
+# So many observations does the frequency of a single character count for.
+BACKOFF = 10.0
 
 
 def spans(text: Column, matches: Column, pieces: Column) -> Column:
@@ -63,7 +65,8 @@ def train(spark: SparkSession, samples: DataFrame) -> list[float]:
     hold only characters that TOKEN allows.
 
     Returns, for every pair of characters, the log of how much likelier the
-    second follows the first in a random string. Unseen pairs are smoothed.
+    second follows the first in a random string. Rare pairs lean
+    on how common the second is by itself.
     Null tokens and labels are ignored. The table has 80 by 80 entries."""
     steps = samples.where("token is not null and random is not null").select("random", codes(F.col("token")).alias("codes")).select(
         "random", F.explode(F.expr("transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * 1000 + c)")).alias("step")
@@ -71,11 +74,18 @@ def train(spark: SparkSession, samples: DataFrame) -> list[float]:
     counts = {True: {}, False: {}}
     for random, step, n in steps.groupBy("random", "step").agg(F.count("*")).collect():  # at most 2 * 80 * 80 rows
         counts[random][divmod(step, 1000)] = n
-    totals = {k: [0.0] * CODES for k in counts}
+    after = {k: [0.0] * CODES for k in counts}
+    single = {k: [0.5] * CODES for k in counts}
     for k, seen in counts.items():
-        for (a, _), n in seen.items():
-            totals[k][a] += n
-    chance = lambda k, a, b: (counts[k].get((a, b), 0) + 0.5) / (totals[k][a] + 0.5 * CODES)
+        for (a, b), n in seen.items():
+            after[k][a] += n
+            single[k][b] += n
+        total = sum(single[k])
+        single[k] = [n / total for n in single[k]]
+
+    def chance(k: bool, a: int, b: int) -> float:
+        return (counts[k].get((a, b), 0) + BACKOFF * single[k][b]) / (after[k][a] + BACKOFF)
+
     return [round(math.log(chance(True, a, b) / chance(False, a, b)), 3) for a in range(CODES) for b in range(CODES)]
 
 

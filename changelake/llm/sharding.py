@@ -28,9 +28,10 @@ def _pick(values: list[int], at: Column) -> Column:
 def _propagate(spark: SparkSession, cells: DataFrame, capacity: float, shards: int, rounds: int) -> DataFrame:
     """Move the cells (link, origin, rows, shard) of linked documents. Only they
     count against a shard's capacity: unlinked documents can make room."""
+    full: list[int] = []
     for turn in range(rounds):
         held = cells.groupBy("link", "shard").agg(F.sum("rows").alias("held"))
-        home = held.groupBy("link").agg(F.max_by("shard", F.struct("held", -F.col("shard"))).alias("home"))
+        home = held.groupBy("link").agg(F.max_by("shard", F.struct(~F.col("shard").isin(full), "held", -F.col("shard"))).alias("home"))
         wish = saved(spark, cells.join(home, "link"), "moves")
         flows = wish.groupBy("shard", "home").agg(F.sum("rows").alias("rows")).collect()  # at most shards squared
         load, into, out = [0] * shards, [0] * shards, [0] * shards
@@ -44,11 +45,14 @@ def _propagate(spark: SparkSession, cells: DataFrame, capacity: float, shards: i
         room = [max(0.0, capacity - n + min(o, i)) for n, o, i in zip(load, out, into)]
         share = [int(1e6 * min(1.0, r / i)) if i else 0 for r, i in zip(room, into)]
         moves = F.pmod(F.xxhash64("link", "origin", F.lit(turn)), F.lit(1_000_000)) < _pick(share, F.col("home"))
-        cells = wish.withColumn("shard", F.when(moves, F.col("home")).otherwise(F.col("shard"))).drop("home")
+        # A group too large for one shard fills one after the other.
+        stays = (F.col("members") > capacity) & F.col("shard").isin(full)
+        full = [k for k, n in enumerate(load) if n >= 0.95 * capacity]
+        cells = wish.withColumn("shard", F.when(moves & ~stays, F.col("home")).otherwise(F.col("shard"))).drop("home")
     return saved(spark, cells, "cells")
 
 
-def shard_documents(spark: SparkSession, docs: DataFrame, link: Column, shards: int, rounds: int = 4) -> DataFrame:
+def shard_documents(spark: SparkSession, docs: DataFrame, link: Column, shards: int, rounds: int = 5) -> DataFrame:
     """Add shard (0 to ``shards`` - 1) and slot (0, 1, ... within the shard) to
     every row of ``docs``; row counts of shards differ by one at most.
 

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.common import saved
@@ -128,20 +128,19 @@ def toxicity(text: str | None, automaton: ahocorasick.Automaton, half: float) ->
     return rate / (rate + half)
 
 
-def score_toxicity(docs: DataFrame, lexicon: dict[str, float], half: float = 1.1) -> DataFrame:
-    """Return doc_id and score for every row of ``docs`` (doc_id, text), read as
-    a whole. Null and empty texts score 0; repeated rows and null ids are kept;
-    other columns are ignored."""
+def toxicity_of(text: Column, lexicon: dict[str, float], half: float = 1.1) -> Column:
+    """The toxicity of whole texts, from 0 to 1; null and empty texts have 0."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = build_automaton(lexicon)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [toxicity(t, automaton, half) for t in batch["text"]]})
+            yield pd.Series([toxicity(t, automaton, half) for t in batch], dtype="float64")
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    return scores(text)
 
 
-def in_test_fold(doc_id="doc_id"):
+def in_test_fold(doc_id: str = "doc_id") -> Column:
     """Documents whose labels are never learnt from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
@@ -150,5 +149,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document. A third of the labels is held out, so that
     the scores can be judged."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    scores = score_toxicity(docs, learn_lexicon(spark, docs, labels.where(~in_test_fold())))
+    lexicon = learn_lexicon(spark, docs, labels.where(~in_test_fold()))
+    scores = docs.select("doc_id", toxicity_of(F.col("text"), lexicon).alias("score"))
     return scores.select("doc_id", in_test_fold().alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))

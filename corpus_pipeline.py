@@ -12,21 +12,20 @@ from changelake.llm.decontamination import leaked_passages
 from changelake.llm.mixing import mix_sources
 from changelake.llm.near_duplicates import near_duplicate_groups
 from changelake.llm.sharding import shard_documents
-from changelake.llm.toxicity import learn_lexicon, score_toxicity
+from changelake.llm.toxicity import learn_lexicon, toxicity_of
 from changelake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that score below 0.7 for toxicity."""
     lexicon = learn_lexicon(spark, docs, read_table(spark, tables_dir, "labels"))
-    toxic = score_toxicity(docs, lexicon).where("score >= 0.7").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(toxicity_of(F.col("text"), lexicon) < 0.7)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each near-duplicate group."""
     groups = near_duplicate_groups(spark, docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix asks for: up to three rows."""
     copies = mix_sources(spark, docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    taken = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
