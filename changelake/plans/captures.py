@@ -68,10 +68,10 @@ def keyed_records(events: DataFrame) -> DataFrame:
     )
 
 
-def publish(records: DataFrame, path: str, partitions: int = 8) -> int:
+def publish(records: DataFrame, path: str) -> int:
     """Deliver keyed records to a key/value sink folder: hash-routed by key,
     in ordinal order within each key.  Returns the number published."""
-    routed = records.repartition(partitions, "key").sortWithinPartitions("key", "ordinal")
+    routed = records.repartition("key").sortWithinPartitions("key", "ordinal")
     routed.write.mode("overwrite").parquet(path)
     return records.sparkSession.read.parquet(path).count()
 

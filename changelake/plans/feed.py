@@ -39,17 +39,6 @@ FEED_META = ["seq", "shard_id", "partition_key", "arrived_at", "batch_no", "poll
 FEED_AS_OF = datetime(2026, 3, 4, tzinfo=timezone.utc)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer splits
-    than there are cores (one big Parquet row group, say), so parsing runs
-    in parallel.  A large input already has many more splits than cores and
-    is left as it is, so no shuffle is added at scale."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 @dataclass
 class FeedBatches:
     """The ingest path over a feed DataFrame, as lazily built DataFrames.
@@ -64,7 +53,7 @@ class FeedBatches:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every feed row with ``doc`` (null when the payload is not JSON)."""
-        return with_parsed_json(spread(self.feed), "payload", "doc", FEED_META + ["payload"])
+        return with_parsed_json(self.feed, "payload", "doc", FEED_META + ["payload"])
 
     @cached_property
     def received(self) -> DataFrame:
@@ -120,6 +109,12 @@ class FeedBatches:
             F.first("batch_id").alias("batch_id"), F.first("dt").alias("dt"), F.first("hour").alias("hour")
         )
 
+    @cached_property
+    def events_by_batch(self) -> DataFrame:
+        """Kept rows of every batch before the overwrite rule, with batch_no."""
+        joined = self.kept.join(self.fingerprints.drop("processed_at"), "batch_no")
+        return joined.select(*EVENTS_COLUMNS, "batch_no")
+
     @cached_property
     def events_with_batch(self) -> DataFrame:
         """Surviving batches' kept rows: the events columns plus batch_no."""

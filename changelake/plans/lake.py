@@ -18,7 +18,7 @@ from changelake.schemas import BATCH_SUMMARY, EVENTS, EVENTS_COLUMNS, ROLLUP_COL
 from changelake.session import configure, fresh_dir
 from changelake.sinks import fs
 from changelake.sinks.ingest import land, read_events
-from changelake.sinks.lake import write_partitioned
+from changelake.sinks.lake import compact, read_lake_table, replace_by_key, write_partitioned
 from changelake.sinks.ndjson import export_lines, land_lines
 from changelake.sinks.rollup import merge_partitions, read_rollup
 from changelake.sources.tables import read_table
@@ -117,38 +117,17 @@ def events_retention(spark: SparkSession, tables_dir: str, as_of: datetime = RET
     return expire_events(spark, lake + "/events", as_of, retention_days)
 
 
-def compact_partitions(spark: SparkSession, table: str, schema, files_per_partition: int = 1) -> None:
-    """Rewrite each (dt, hour) partition of a table with fewer files.
-
-    The table is rewritten into a staging folder; then each partition folder
-    is swapped in with two renames, so a reader sees either the old or the
-    new files of a partition, never a mix.
-    """
-    staging = table.rstrip("/") + "_compacting"
-    df = spark.read.schema(schema).parquet(table)
-    df.repartition(files_per_partition, "dt", "hour").write.mode("overwrite").partitionBy("dt", "hour").parquet(staging)
-    for day_dir in fs.list_dirs(spark, staging):
-        for hour_dir in fs.list_dirs(spark, day_dir):
-            relative = hour_dir[len(staging.rstrip("/")) + 1:] if hour_dir.startswith(staging) else hour_dir.split("_compacting/", 1)[1]
-            live = table.rstrip("/") + "/" + relative
-            retired = table.rstrip("/") + "_retired/" + relative
-            if fs.exists(spark, live):
-                fs.rename(spark, live, retired)
-            fs.rename(spark, hour_dir, live)
-    fs.delete(spark, table.rstrip("/") + "_retired")
-    fs.delete(spark, staging)
-
-
-def events_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the events with many small files, compact every (dt, hour)
-    partition in place, and return the whole table afterwards."""
+def events_compaction(spark: SparkSession, tables_dir: str, writes: int = 3) -> DataFrame:
+    """Land the events in several writes, which leaves many small files, compact
+    every (dt, hour) partition, and return the whole table afterwards."""
     configure(spark)
-    lake = fresh_dir(spark, "compaction-lake")
-    table = lake + "/events"
+    table = fresh_dir(spark, "compaction-lake") + "/events"
     events = read_table(spark, tables_dir, "landed_events")
-    events.write.partitionBy("dt", "hour").parquet(table)
-    compact_partitions(spark, table, EVENTS)
-    return spark.read.schema(EVENTS).parquet(table).select(*EVENTS_COLUMNS)
+    for part in range(writes):
+        own = events.where(F.pmod(F.xxhash64("batch_id"), F.lit(writes)) == part)
+        replace_by_key(own, table, EVENTS, ["dt", "hour", "batch_id"])
+    compact(spark, table, EVENTS)
+    return read_lake_table(spark, table, EVENTS).select(*EVENTS_COLUMNS)
 
 
 def rollup_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:

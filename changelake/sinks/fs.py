@@ -3,6 +3,8 @@ works on local disks and on cluster storage."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -40,13 +42,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it is absent."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
-        return 0
-    it = fs.listFiles(hpath, True)
-    n = 0
-    while it.hasNext():
-        if it.next().getPath().getName().endswith(suffix):
-            n += 1
-    return n
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that it appears whole or not at all."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(draft, hpath):
+        raise OSError(f"cannot publish {path}")

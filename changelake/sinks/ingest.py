@@ -1,19 +1,13 @@
 """Land the ingest path's output: events, partials and batch summaries.
 
-Layout under a lake folder::
-
-    events/dt=YYYY-MM-DD/hour=HH/part-*.parquet
-    partials/dt=.../hour=.../part-*.parquet
-    batch_summary/dt=.../hour=.../part-*.parquet
-
-Rows are keyed by (dt, hour, batch_id) (summaries by (dt, hour,
-batch_no)), and a write replaces earlier rows with the same key, so
-replaying a batch replaces exactly its own output and a later batch with
-the same fingerprint in the same hour replaces the earlier one.  Files
-also keep the batch_no that wrote each row, and a clash between two
-batches keeps the higher batch_no, so the highest batch_no's rows remain
-whatever order the batches are written in.
-Batches that kept no event write no events or partials.
+Each is a table of its own under a lake folder (``events``, ``partials``,
+``batch_summary``), partitioned by dt and hour and keyed by batch_no: landing a
+batch again replaces exactly its own rows. Batches that kept no event have no
+events or partials.
+
+Batches of one hour with the same fingerprint stand for one delivery, of which
+the highest batch_no counts. The tables keep them all, and reading drops the
+others, so the outcome does not depend on the order of writes.
 """
 
 from __future__ import annotations
@@ -21,14 +15,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelake.schemas import BATCH_SUMMARY, EVENTS, EVENTS_COLUMNS, PARTIALS, PARTIALS_COLUMNS
-from changelake.sinks.lake import read_back, replace_by_key
-from pyspark.sql import types as T
+from changelake.sinks.lake import read_lake_table, replace_by_key
 
-BATCH_KEY = ["dt", "hour", "batch_id"]
-# Stored layouts: the declared columns plus the batch_no that wrote them,
-# which decides clashes between batches with the same key.
+BATCH_KEY = ["dt", "hour", "batch_no"]
+# Stored layouts: the declared columns plus the batch_no that wrote them.
 EVENTS_STORED = T.StructType(EVENTS.fields + [T.StructField("batch_no", T.LongType())])
 PARTIALS_STORED = T.StructType(PARTIALS.fields + [T.StructField("batch_no", T.LongType())])
 SUMMARY_WITH_PARTITIONS = T.StructType(
@@ -48,34 +41,40 @@ def summary_path(lake: str) -> str:
     return lake.rstrip("/") + "/batch_summary"
 
 
-def land(batches, lake: str) -> dict:
-    """Write a FeedBatches' events, partials and summaries under ``lake``.
+def land(batches, lake: str, summary: DataFrame | None = None) -> None:
+    """Write a FeedBatches' events, partials and summaries under ``lake``;
+    ``summary`` replaces the batches' own summaries.
 
     The kept rows feed both tables, so they are persisted for the two
     writes instead of being decoded twice.
     """
     kept = batches.kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_by_key(batches.events_with_batch, events_path(lake), EVENTS_STORED, BATCH_KEY, version="batch_no")
-        replace_by_key(batches.partials, partials_path(lake), PARTIALS_STORED, BATCH_KEY, version="batch_no")
-        summary = batches.summary.withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn(
+        replace_by_key(batches.events_by_batch, events_path(lake), EVENTS_STORED, BATCH_KEY)
+        replace_by_key(batches.partials_by_batch, partials_path(lake), PARTIALS_STORED, BATCH_KEY)
+        dated = (summary or batches.summary).withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn(
             "hour", F.date_format("processed_at", "HH")
         )
-        replace_by_key(summary, summary_path(lake), SUMMARY_WITH_PARTITIONS, ["dt", "hour", "batch_no"])
+        replace_by_key(dated, summary_path(lake), SUMMARY_WITH_PARTITIONS, BATCH_KEY)
     finally:
         kept.unpersist()
-    return {"events": events_path(lake), "partials": partials_path(lake), "summary": summary_path(lake)}
 
 
-def read_events(spark: SparkSession, lake: str) -> DataFrame:
-    return read_back(spark, events_path(lake), EVENTS, EVENTS_COLUMNS)
+def _latest_deliveries(rows: DataFrame) -> DataFrame:
+    """Drop the batches that a later one with the same fingerprint replaces."""
+    same = ["dt", "hour", "batch_id"]
+    seen = rows.select(*same, "batch_no").distinct()
+    replaced = seen.join(seen.groupBy(same).agg(F.max("batch_no").alias("_last")), same).where("batch_no < _last")
+    return rows.join(replaced.drop("_last"), [*same, "batch_no"], "left_anti")
 
 
-def read_partials(spark: SparkSession, lake: str) -> DataFrame:
-    return read_back(spark, partials_path(lake), PARTIALS, PARTIALS_COLUMNS)
+def read_events(spark: SparkSession, lake: str) -> DataFrame:
+    return _latest_deliveries(read_lake_table(spark, events_path(lake), EVENTS_STORED)).select(*EVENTS_COLUMNS)
 
 
+def read_partials(spark: SparkSession, lake: str) -> DataFrame:
+    return _latest_deliveries(read_lake_table(spark, partials_path(lake), PARTIALS_STORED)).select(*PARTIALS_COLUMNS)
 
 
 def read_summary(spark: SparkSession, lake: str) -> DataFrame:
-    return read_back(spark, summary_path(lake), SUMMARY_WITH_PARTITIONS, BATCH_SUMMARY.fieldNames())
+    return read_lake_table(spark, summary_path(lake), SUMMARY_WITH_PARTITIONS).select(*BATCH_SUMMARY.fieldNames())

@@ -1,11 +1,23 @@
-"""Partitioned Parquet writes with replay-safe replacement by key."""
+"""Partitioned Parquet tables whose writes are all or nothing.
+
+A table is a folder of immutable versions, each written by one job::
+
+    version=<id>/dt=.../hour=.../part-*.parquet
+    _current/<number>
+
+The highest numbered file in ``_current`` lists which versions hold each
+partition. A write adds new versions first and that file last, so a reader, or
+a run that repeats an interrupted one, sees the table before or after a write
+and never in between. One writer at a time is assumed. Versions that are no
+longer listed stay on disk, so that readers that began earlier can finish.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.sinks import fs
@@ -28,74 +40,65 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     )
 
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
-    """Read a written table with its declared schema (partition columns stay
-    text); an absent folder reads as an empty table."""
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema).select(*(columns or schema.fieldNames()))
-    return spark.read.schema(schema).parquet(path).select(*(columns or schema.fieldNames()))
+def _current(spark: SparkSession, path: str) -> tuple[int, dict[str, list[str]]]:
+    """Number of the last write, and the versions of each partition."""
+    numbers = [int(name) for name in fs.list_files(spark, f"{path}/_current") if name.isdigit()]
+    return (max(numbers), json.loads(fs.read_text(spark, f"{path}/_current/{max(numbers)}"))) if numbers else (0, {})
 
 
-def _partition_dir(path: str, partition_by: list[str], values) -> str:
-    return path.rstrip("/") + "/" + "/".join(f"{c}={v}" for c, v in zip(partition_by, values))
+def _publish(spark: SparkSession, path: str, number: int, partitions: dict[str, list[str]]) -> None:
+    fs.write_text(spark, f"{path}/_current/{number + 1}", json.dumps(partitions))
 
 
-def replace_by_key(df: DataFrame, path: str, schema: T.StructType, keys: list[str],
-                   partition_by: list[str] | None = None, version: str | None = None) -> dict:
-    """Land ``df`` so that its rows replace earlier rows with the same
-    ``keys`` in the same partition, and leave every other row alone.
+def _add_version(df: DataFrame, path: str, partition_by: list[str]) -> tuple[str, list[str]]:
+    """Write ``df`` as a version that nobody reads yet; returns its id and the
+    partitions in it."""
+    version = uuid.uuid4().hex[:12]
+    folders = [f"{path}/version={version}"]
+    write_partitioned(df, folders[0], partition_by)
+    for _ in partition_by:
+        folders = [inner for folder in folders for inner in fs.list_dirs(df.sparkSession, folder)]
+    return version, [folder.split(f"version={version}/", 1)[1] for folder in folders if "=" in folder.rsplit("/", 1)[1]]
 
-    With ``version``, the side with the higher version wins a clash (ties
-    go to the new rows), so the outcome does not depend on write order.
-    The common case, no key already landed in the partitions ``df``
-    touches, is a plain append.  When the new rows win a clash, only the
-    affected partitions are rewritten: their surviving old rows plus the
-    new rows go to a staging folder, and each partition folder is swapped
-    in with two renames, so readers see the old or the new partition, never
-    a mix.  ``keys`` must include the partition columns.
-    """
-    spark = df.sparkSession
-    partition_by = partition_by or ["dt", "hour"]
-    columns = schema.fieldNames()
-    df = df.select(*columns)
-    touched = [tuple(r) for r in df.select(*partition_by).distinct().collect()]
-    if not touched or not fs.exists(spark, path):
-        write_partitioned(df, path, partition_by, mode="append")
-        return {"appended": len(touched), "rewritten": 0}
-    existing = spark.read.schema(schema).parquet(path)
-    in_touched = F.struct(*partition_by).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
-    version_of = (lambda d, name: d.groupBy(*keys).agg(F.max(version).alias(name))) if version else (
-        lambda d, name: d.select(*keys).distinct().withColumn(name, F.lit(0)))
-    clashes = version_of(df, "_new").join(version_of(existing.where(in_touched), "_old"), keys)
-    clash_rows = clashes.collect()
-    if not clash_rows:
-        write_partitioned(df, path, partition_by, mode="append")
-        return {"appended": len(touched), "rewritten": 0}
-    # The clash set has one row per colliding key (a batch), so it is pinned
-    # as a small local table: the decisions must not be re-read from files
-    # that the swap below moves away.
-    key_schema = T.StructType([df.schema[k] for k in keys])
-    new_wins = spark.createDataFrame([tuple(r[k] for k in keys) for r in clash_rows if r["_new"] >= r["_old"]], key_schema)
-    old_wins = spark.createDataFrame([tuple(r[k] for k in keys) for r in clash_rows if r["_new"] < r["_old"]], key_schema)
-    incoming = df.join(old_wins, keys, "left_anti")
-    affected = sorted({tuple(r[c] for c in partition_by) for r in clash_rows if r["_new"] >= r["_old"]})
-    if not affected:
-        write_partitioned(incoming, path, partition_by, mode="append")
-        return {"appended": len(touched), "rewritten": 0}
-    is_affected = F.struct(*partition_by).isin([F.struct(*[F.lit(v) for v in t]) for t in affected])
-    kept_old = existing.where(is_affected).join(new_wins, keys, "left_anti")
-    rewritten = kept_old.select(*columns).unionByName(incoming.where(is_affected))
-    staging = path.rstrip("/") + f"_staging_{uuid.uuid4().hex[:8]}"
-    retired = path.rstrip("/") + f"_retired_{uuid.uuid4().hex[:8]}"
-    write_partitioned(rewritten, staging, partition_by, mode="overwrite")
-    for values in affected:
-        live = _partition_dir(path, partition_by, values)
-        new = _partition_dir(staging, partition_by, values)
-        if fs.exists(spark, live):
-            fs.rename(spark, live, _partition_dir(retired, partition_by, values))
-        if fs.exists(spark, new):
-            fs.rename(spark, new, live)
-    fs.delete(spark, staging)
-    fs.delete(spark, retired)
-    write_partitioned(incoming.where(~is_affected), path, partition_by, mode="append")
-    return {"appended": len(touched) - len(affected), "rewritten": len(affected)}
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, partitions: dict[str, list[str]]) -> DataFrame:
+    folders = [f"{path}/version={version}/{partition}" for partition, versions in partitions.items() for version in versions]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).schema(schema).parquet(*folders).select(*schema.fieldNames())
+
+
+def read_lake_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table's rows as of its last finished write; an absent table is empty."""
+    return _read(spark, path, schema, _current(spark, path)[1])
+
+
+def replace_by_key(df: DataFrame, path: str, schema: T.StructType, keys: list[str], partition_by: list[str] = ["dt", "hour"]) -> None:
+    """Land ``df`` so that its rows replace all earlier rows with the same
+    ``keys``, which include the partition columns, and leave the others alone.
+
+    Partitions where no key comes back only grow by the new files. In the rest,
+    the old rows that stay are written anew. Only partition names reach the
+    driver."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    number, partitions = _current(spark, path)
+    version, touched = _add_version(df.select(*schema.fieldNames()), path, partition_by)
+    shared = [p for p in touched if p in partitions]
+    if shared:
+        new = _read(spark, path, schema, {p: [version] for p in shared}).select(*keys).distinct()
+        old = _read(spark, path, schema, {p: partitions[p] for p in shared})
+        again = old.join(new, keys, "left_semi").select(*partition_by).distinct().collect()
+        clashing = ["/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in again]
+        if clashing:
+            old = _read(spark, path, schema, {p: partitions[p] for p in clashing})
+            rest, left = _add_version(old.join(new, keys, "left_anti").select(*schema.fieldNames()), path, partition_by)
+            partitions |= {p: [rest] if p in left else [] for p in clashing}
+    _publish(spark, path, number, partitions | {p: [*partitions.get(p, []), version] for p in touched})
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] = ["dt", "hour"]) -> None:
+    """Rewrite every partition into few, larger files, without other changes."""
+    path = path.rstrip("/")
+    number, partitions = _current(spark, path)
+    version, written = _add_version(_read(spark, path, schema, partitions), path, partition_by)
+    _publish(spark, path, number, {p: [version] for p in written})

@@ -9,7 +9,7 @@ from changelake.functions.columns import partition_day, partition_hour, variant_
 from changelake.schemas import ENRICHED
 
 # Time text accepted in delivered lines: seconds, with an optional fraction.
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def export_lines(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changelake.functions.columns import strict_json
 
 # Standard base64 with padding and nothing else (no line breaks or blanks).
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def envelope_records(envelopes: DataFrame) -> DataFrame:

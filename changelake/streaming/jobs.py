@@ -13,8 +13,10 @@ from changelake.operators.partials import measure_columns, with_window
 from changelake.plans.feed import FEED_META
 from changelake.session import configure, fresh_dir
 from changelake.sinks.ingest import read_events
+from changelake.sinks.lake import read_lake_table
 from changelake.sources.tables import table_path
 from changelake.streaming.ingest import (
+    KEPT,
     feed_stream,
     first_copies_micro_batch,
     kept_rows_micro_batch,
@@ -44,7 +46,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, files_per_trigger: int |
     return read_events(spark, lake)
 
 
-def distinct_edits_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_edits_per_minute(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-minute metrics per wiki counting each event once across the whole
     stream: the lowest-seq valid row of each event_id counts, however late
     its copies arrive.
@@ -52,9 +54,10 @@ def distinct_edits_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
     Each micro-batch lands its lowest-seq row per event_id in a state table
     kept next to the stream's checkpoint; the final metrics take the lowest
     seq per event_id over that state, so no copy is dropped for lateness.
+    With the ``root`` of an earlier run, the stream goes on where that ended.
     """
     configure(spark)
-    root = fresh_dir(spark, "distinct-per-minute")
+    root = root or fresh_dir(spark, "distinct-per-minute")
     state = root + "/first_copies"
     run_stream(spark, feed_source(tables_dir), first_copies_micro_batch(state), root + "/_checkpoints/dedupe")
     rows = spark.read.parquet(state)
@@ -62,18 +65,18 @@ def distinct_edits_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
     return with_window(once).groupBy("window_start", "wiki").agg(*measure_columns())
 
 
-def sliding_activity(spark: SparkSession, tables_dir: str, length_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
+def sliding_activity(spark: SparkSession, tables_dir: str, length_minutes: int = 5, slide_minutes: int = 1, root: str | None = None) -> DataFrame:
     """Five-minute event-time windows per wiki sliding every minute, over
     kept rows of the whole stream, late rows included.
 
     Each micro-batch lands its kept rows; the windows are counted over them
     with Spark's sliding ``window``, which assigns each row to every window
-    holding it."""
+    holding it. With the ``root`` of an earlier run, the stream goes on where
+    that ended."""
     configure(spark)
-    root = fresh_dir(spark, "sliding-activity")
-    kept_path = root + "/kept"
-    run_stream(spark, feed_source(tables_dir), kept_rows_micro_batch(kept_path), root + "/_checkpoints/kept")
-    kept = spark.read.parquet(kept_path)
+    root = root or fresh_dir(spark, "sliding-activity")
+    run_stream(spark, feed_source(tables_dir), kept_rows_micro_batch(root), root + "/_checkpoints/kept")
+    kept = read_lake_table(spark, root + "/kept", KEPT)
     windows = F.window("event_time", f"{length_minutes} minutes", f"{slide_minutes} minutes")
     return kept.groupBy(windows.alias("w"), "wiki").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "edit").alias("edits")
