@@ -18,7 +18,6 @@ from changelake.functions.columns import (
     lenient_long,
     present_string,
     present_text,
-    strict_json,
     truthy,
     variant_field,
 )
@@ -54,12 +53,6 @@ FALLBACK_FIELDS = ["_wiki", "_meta_domain", "_server_name"]
 LOOSE_FIELDS = ["_meta_id", "_id", "_bot", "_minor"]
 
 
-def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``doc``, the payload parsed as a VARIANT (null when it is not
-    exactly one JSON value)."""
-    return df.withColumn("doc", strict_json(F.col(payload)))
-
-
 def _present_text(value: str) -> Column:
     return present_text(F.col(value), F.col(f"{value}_json"))
 
@@ -114,22 +107,3 @@ def reject_reason(event_id: Column, event_time: Column, wiki: Column) -> Column:
         .when(event_time.isNull(), F.lit(REASON_BAD_TIME))
         .when(wiki.isNull() | (wiki == ""), F.lit(REASON_MISSING_WIKI))
     )
-
-
-def enrich(df: DataFrame, keep: list[str], ingested_at: str = "polled_at", payload: str = "payload") -> DataFrame:
-    """Received rows (payload is JSON) flattened into the enriched columns.
-
-    ``keep`` names input columns carried in front (for example ``seq`` and
-    ``batch_no``).  Rows whose payload is not JSON are not received and give
-    no row.  Nothing else is rejected here; see :func:`validate`.
-    """
-    parsed = parse_payloads(df.select(*dict.fromkeys(keep + [ingested_at, payload])), payload)
-    received = parsed.where(F.col("doc").isNotNull())
-    return enrich_frame(received, keep, "doc", ingested_at)
-
-
-def validate(enriched: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` (null when the row is valid)."""
-    return enriched.withColumn(
-        "reject_reason", reject_reason(F.col("event_id"), F.col("event_time"), F.col("wiki"))
-    )

@@ -26,16 +26,6 @@ def with_window(df: DataFrame, seconds: int = 60, ts: str = "event_time") -> Dat
     return df.withColumn("window_start", tumbling_window(F.col(ts), seconds))
 
 
-def window_measures(kept: DataFrame, keys: list[str], seconds: int = 60) -> DataFrame:
-    """Aggregate kept events by ``keys`` plus their event-time window and wiki.
-
-    No lateness cut-off: an event adds to its true window however late it
-    is.  The hash aggregate combines partially on the map side, so a hot
-    wiki does not skew the shuffle.
-    """
-    return with_window(kept, seconds).groupBy(*keys, "window_start", "wiki").agg(*measure_columns())
-
-
 def rollup(partials: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Sum the six measures of partial rows per ``keys`` (window and wiki by
     default): the final per-minute metrics."""

@@ -12,11 +12,9 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
 from changelake.functions.columns import (
     id_digest,
     json_kind,
@@ -26,7 +24,6 @@ from changelake.functions.columns import (
     variant_field,
     with_parsed_json,
 )
-from changelake.operators.batches import EMPTY_BATCH_ID
 from changelake.operators.dedupe import dedupe_in_batch, first_per_key
 from changelake.operators.enrich import enrich_frame, reject_reason
 from changelake.operators.partials import measure_columns, rollup, with_window
@@ -68,20 +65,17 @@ class FeedBatches:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Valid rows, first per event_id within each batch (lowest seq)."""
-        return dedupe_in_batch(self.valid)
+        """Valid rows, first per event_id within each batch (lowest seq).
+
+        Rows are dealt by batch once, which serves every later step per batch.
+        A batch holds no more than the consumer reads at once, so none is hot."""
+        return dedupe_in_batch(self.valid.repartition("batch_no"))
 
     @cached_property
     def ranked_partials(self) -> DataFrame:
         """Partials of every batch, each with its batch's fingerprint, clock,
         partitions and ``_last``, the highest batch_no sharing its
-        (batch_id, dt, hour).
-
-        The fingerprint is built from the partial rows (ids collected per
-        row, then gathered per batch by a window), so partials and
-        fingerprints come from one pass over the kept rows and the payloads
-        are parsed once.
-        """
+        (batch_id, dt, hour)."""
         return ranked_batch_partials(self.kept, self.window_seconds)
 
     @cached_property
@@ -128,34 +122,28 @@ class FeedBatches:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Per batch counters; the law received = enriched + dropped + duplicates holds."""
-        counts = self.parsed.groupBy("batch_no").agg(
-            F.min("polled_at").alias("processed_at"),
-            F.count("doc").alias("received"),
-        )
-        judged = self.received.groupBy("batch_no").agg(
-            F.count_if(F.col("reject_reason").isNotNull()).alias("dropped"),
-            F.count_if(F.col("reject_reason").isNull()).alias("_valid"),
-        )
-        kept = self.partials_by_batch.groupBy("batch_no").agg(
-            F.sum("event_count").cast("bigint").alias("enriched"),
-            F.count(F.lit(1)).alias("windows"),
+        """Per batch counters; the law received = enriched + dropped + duplicates holds.
+
+        The feed is parsed once and its narrow rows are dealt by batch once."""
+        judged = self.parsed.withColumn("received", F.col("doc").isNotNull())
+        rows = enrich_frame(judged, FEED_META + ["received"], "doc", "polled_at")
+        reason = reject_reason(F.col("event_id"), F.col("event_time"), F.col("wiki"))
+        narrow = rows.select(
+            "batch_no", "polled_at", "received", (F.col("received") & reason.isNull()).alias("valid"),
+            "event_id", F.struct("seq", tumbling_window(F.col("event_time"), self.window_seconds).alias("window_start"), "wiki").alias("copy"),
+        ).repartition("batch_no")
+        per_id = narrow.groupBy("batch_no", "valid", F.when(F.col("valid"), F.col("event_id")).alias("event_id")).agg(
+            F.min("polled_at").alias("polled_at"), F.count_if("received").alias("received"), F.min("copy").alias("first"),
         )
-        joined = (
-            counts.join(judged, "batch_no", "left")
-            .join(kept, "batch_no", "left")
-            .join(self.fingerprints.select("batch_no", "batch_id"), "batch_no", "left")
-        )
-        zero = F.lit(0).cast("bigint")
-        return joined.select(
-            "batch_no",
-            F.coalesce("batch_id", F.lit(EMPTY_BATCH_ID)).alias("batch_id"),
-            "processed_at",
-            "received",
-            F.coalesce("enriched", zero).alias("enriched"),
-            F.coalesce("dropped", zero).alias("dropped"),
-            (F.coalesce("_valid", zero) - F.coalesce("enriched", zero)).alias("duplicates"),
-            F.coalesce("windows", zero).alias("windows"),
+        kept = F.col("valid")
+        return per_id.groupBy("batch_no").agg(
+            id_digest(F.array_sort(F.collect_list("event_id"))).alias("batch_id"),
+            F.min("polled_at").alias("processed_at"),
+            F.sum("received").alias("received"),
+            F.count_if(kept).alias("enriched"),
+            F.coalesce(F.sum(F.when(~kept, F.col("received"))), F.lit(0)).cast("bigint").alias("dropped"),
+            F.coalesce(F.sum(F.when(kept, F.col("received") - 1)), F.lit(0)).cast("bigint").alias("duplicates"),
+            F.size(F.collect_set(F.when(kept, F.struct("first.window_start", "first.wiki")))).cast("bigint").alias("windows"),
         )
 
 
@@ -163,22 +151,21 @@ def ranked_batch_partials(kept: DataFrame, window_seconds: int = 60) -> DataFram
     """Per batch, window and wiki: the six measures, the batch's fingerprint
     (SHA-1 over its sorted kept ids), processed_at, dt, hour and ``_last``.
 
-    A batch's ids are gathered in one window partition; a micro-batch is
-    bounded by the source's record limit per read, so this stays small.
+    A batch's partials and ids are gathered in one row, so the fingerprint is
+    computed once. A batch is bounded by the source's record limit per read.
     """
     parts = with_window(kept, window_seconds).groupBy("batch_no", "window_start", "wiki").agg(
-        *measure_columns(), F.collect_list("event_id").alias("_ids"), F.min("polled_at").alias("processed_at"),
+        *measure_columns(), F.collect_list("event_id").alias("_ids"), F.min("polled_at").alias("_polled"),
+    )
+    per_batch = parts.groupBy("batch_no").agg(
+        id_digest(F.array_sort(F.flatten(F.collect_list("_ids")))).alias("batch_id"),
+        F.min("_polled").alias("processed_at"),
+        F.collect_list(F.struct("window_start", "wiki", *MEASURES)).alias("_parts"),
     )
-    per_batch = Window.partitionBy("batch_no")
-    ids = F.array_sort(F.flatten(F.collect_list("_ids").over(per_batch)))
-    fingerprinted = parts.select(
-        "*",
-        id_digest(ids).alias("batch_id"),
-        partition_day(F.min("processed_at").over(per_batch)).alias("dt"),
-        partition_hour(F.min("processed_at").over(per_batch)).alias("hour"),
-    ).drop("_ids")
     same_key = Window.partitionBy("batch_id", "dt", "hour")
-    return fingerprinted.withColumn("_last", F.max("batch_no").over(same_key))
+    dated = per_batch.withColumn("dt", partition_day(F.col("processed_at"))).withColumn("hour", partition_hour(F.col("processed_at")))
+    last = dated.withColumn("_last", F.max("batch_no").over(same_key))
+    return last.select("batch_no", "batch_id", "processed_at", "dt", "hour", "_last", F.inline("_parts"))
 
 
 def feed_batches(spark: SparkSession, tables_dir: str) -> FeedBatches:
@@ -207,6 +194,12 @@ def window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_batches(spark, tables_dir).partials.select(*PARTIALS_COLUMNS)
 
 
+def place_in_batch(partials: DataFrame) -> DataFrame:
+    """Add position: each partial's place in its batch by window, then wiki."""
+    batch = Window.partitionBy("dt", "hour", "batch_id").orderBy("window_start", "wiki")
+    return partials.withColumn("position", (F.row_number().over(batch) - 1).cast("bigint"))
+
+
 def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch counters added up over the whole feed (one row)."""
     summary = feed_batches(spark, tables_dir).summary

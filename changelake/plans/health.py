@@ -26,21 +26,33 @@ def consumer_lag_alarm(spark: SparkSession, tables_dir: str, threshold_ms: int =
                        period_seconds: int = 60) -> DataFrame:
     """Periods in which the lag alarm fires: the maximum iterator age is over
     ``threshold_ms`` in this period and the ``periods - 1`` before it.  A
-    period without rows does not breach.  The window runs over one row per
-    consumer and period, so it does not grow with the number of rows."""
+    period without rows does not breach."""
+    return lag_alarm(invocations(spark, tables_dir), ["consumer"], threshold_ms, periods, period_seconds)
+
+
+def consumer_lag_by_shard(spark: SparkSession, tables_dir: str, threshold_ms: int = 60000, periods: int = 3,
+                          period_seconds: int = 60) -> DataFrame:
+    """Periods in which the lag alarm of a single shard fires: it shows which
+    shard is behind, and only a shard that lags all the time fires."""
+    return lag_alarm(invocations(spark, tables_dir), ["consumer", "shard_id"], threshold_ms, periods, period_seconds)
+
+
+def lag_alarm(rows: DataFrame, keys: list[str], threshold_ms: int, periods: int, period_seconds: int) -> DataFrame:
+    """The lag alarm per ``keys``.  The window runs over one row per key and
+    period, so it does not grow with the number of rows."""
     per_period = (
-        invocations(spark, tables_dir)
-        .groupBy("consumer", tumbling_window(F.col("started_at"), period_seconds).alias("period_start"))
+        rows
+        .groupBy(*keys, tumbling_window(F.col("started_at"), period_seconds).alias("period_start"))
         .agg(F.max("iterator_age_ms").alias("max_age_ms"))
     )
     breaching = per_period.where(F.col("max_age_ms") > threshold_ms)
-    span = Window.partitionBy("consumer").orderBy(F.unix_seconds("period_start")).rangeBetween(
+    span = Window.partitionBy(*keys).orderBy(F.unix_seconds("period_start")).rangeBetween(
         -(periods - 1) * period_seconds, 0
     )
     return (
         breaching.withColumn("_run", F.count(F.lit(1)).over(span))
         .where(F.col("_run") == periods)
-        .select("consumer", "period_start", "max_age_ms")
+        .select(*keys, "period_start", "max_age_ms")
     )
 
 
@@ -111,6 +123,16 @@ FROM p a JOIN p b ON b.consumer = a.consumer AND b.m = a.m - 1
 WHERE a.max_age_ms > 60000 AND b.max_age_ms > 60000 AND c.max_age_ms > 60000
 """
 
+CONSUMER_LAG_BY_SHARD_SQL = """
+WITH p AS (
+  SELECT consumer, shard_id, CAST(floor(epoch(started_at) / 60) AS BIGINT) AS m, max(iterator_age_ms) AS max_age_ms
+  FROM consumer_invocations GROUP BY 1, 2, 3)
+SELECT consumer, shard_id, to_timestamp(m * 60) AS period_start, max_age_ms
+FROM p a WHERE max_age_ms > 60000 AND 2 = (
+  SELECT count(*) FROM p b WHERE b.max_age_ms > 60000 AND b.m BETWEEN a.m - 2 AND a.m - 1
+    AND b.consumer IS NOT DISTINCT FROM a.consumer AND b.shard_id IS NOT DISTINCT FROM a.shard_id)
+"""
+
 CONSUMER_HEALTH_DAILY_SQL = """
 WITH t AS (SELECT DISTINCT ON (invocation_id) * FROM consumer_invocations)
 SELECT consumer, CAST(timezone('UTC', started_at) AS DATE) AS day, count(*) AS invocations,

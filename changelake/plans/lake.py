@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.plans.feed import feed_batches, rejected_rows
-from changelake.schemas import BATCH_SUMMARY, EVENTS, EVENTS_COLUMNS, ROLLUP_COLUMNS
+from changelake.operators.dedupe import first_per_key
+from changelake.operators.partials import measure_columns, with_window
+from changelake.plans.feed import feed_batches, place_in_batch, rejected_rows
+from changelake.schemas import BATCH_SUMMARY, EVENTS, EVENTS_COLUMNS, MEASURES, PARTIALS, PARTIALS_COLUMNS, ROLLUP_COLUMNS
 from changelake.session import configure, fresh_dir
-from changelake.sinks import fs
 from changelake.sinks.ingest import land, read_events
-from changelake.sinks.lake import compact, read_lake_table, replace_by_key, write_partitioned
+from changelake.sinks.lake import compact, drop_partitions, read_lake_table, replace_by_key, write_partitioned
 from changelake.sinks.ndjson import export_lines, land_lines
 from changelake.sinks.rollup import merge_partitions, read_rollup
 from changelake.sources.tables import read_table
@@ -63,6 +64,45 @@ def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(BATCH_SUMMARY).parquet(path)
 
 
+def ordered_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each batch's partials in the order of window and wiki, so that
+    files can be read in time order; returns them with their position."""
+    configure(spark)
+    path = fresh_dir(spark, "ordered-partials")
+    placed = place_in_batch(feed_batches(spark, tables_dir).partials.select(*PARTIALS_COLUMNS))
+    write_partitioned(placed, path, ["dt", "hour"], order=["batch_id", "position"])
+    stored = T.StructType([*PARTIALS.fields, T.StructField("position", T.LongType())])
+    return spark.read.schema(stored).parquet(path).select(*PARTIALS_COLUMNS, "position")
+
+
+def repair_partials(partials: DataFrame, events: DataFrame) -> DataFrame:
+    """One write of each batch's partials, and partials rebuilt from the events
+    of batches that have none; ``rebuilt`` tells them apart.
+
+    Of several writes the latest stays, ties by the largest dt, hour and
+    measures. Of several copies of an event in a batch the one ingested last
+    counts. Repairing the result again changes nothing."""
+    latest = F.max(F.struct("processed_at", "dt", "hour", *MEASURES)).alias("latest")
+    once = partials.groupBy("batch_id", "window_start", "wiki").agg(latest).select("batch_id", "window_start", "wiki", "latest.*")
+    lost = events.join(partials.select("batch_id").distinct(), "batch_id", "left_anti")
+    newest_first = lost.withColumn("_age", -F.unix_micros("ingested_at"))
+    copies = first_per_key(newest_first, ["batch_id", "event_id"], ["_age", "event_time", "wiki", "event_type", "is_bot", "bytes_changed"])
+    clocks = lost.groupBy("batch_id").agg(F.max("ingested_at").alias("processed_at"))
+    rebuilt = with_window(copies).groupBy("batch_id", "window_start", "wiki").agg(*measure_columns()).join(clocks, "batch_id")
+    rebuilt = rebuilt.withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn("hour", F.date_format("processed_at", "HH"))
+    return once.select(*PARTIALS_COLUMNS, F.lit(False).alias("rebuilt")).union(rebuilt.select(*PARTIALS_COLUMNS, F.lit(True)))
+
+
+def partials_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the repaired partials table and return it."""
+    configure(spark)
+    path = fresh_dir(spark, "repaired-partials")
+    repaired = repair_partials(read_table(spark, tables_dir, "landed_partials"), read_table(spark, tables_dir, "landed_events"))
+    write_partitioned(repaired, path, ["dt", "hour"], order=["window_start", "wiki"])
+    stored = T.StructType([*PARTIALS.fields, T.StructField("rebuilt", T.BooleanType())])
+    return spark.read.schema(stored).parquet(path).select(*PARTIALS_COLUMNS, "rebuilt")
+
+
 def ndjson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed events as one compact JSON object per line, written as text
     partitioned by dt and hour; returns dt, hour and line."""
@@ -95,16 +135,13 @@ def expired_partitions(events: DataFrame, as_of: datetime, retention_days: int)
     return events.where(F.col("dt") < F.lit(cutoff)).groupBy("dt", "hour").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def expire_events(spark: SparkSession, lake_events: str, as_of: datetime, retention_days: int) -> DataFrame:
-    """Delete expired (dt, hour) folders of an events table this job landed;
-    returns what expired.  Partials are never touched."""
-    events = spark.read.schema(EVENTS).parquet(lake_events)
-    counts = expired_partitions(events, as_of, retention_days)
+def expire_events(spark: SparkSession, table: str, as_of: datetime, retention_days: int) -> DataFrame:
+    """Take the expired (dt, hour) partitions out of the lake's events table;
+    returns them with their row counts.  Partials are never touched."""
     path = fresh_dir(spark, "expired-report")
-    counts.write.mode("overwrite").parquet(path)
+    expired_partitions(read_lake_table(spark, table, EVENTS), as_of, retention_days).write.parquet(path)
     result = spark.read.schema("dt string, hour string, rows bigint").parquet(path)
-    for row in result.select("dt", "hour").distinct().toLocalIterator():
-        fs.delete(spark, f"{lake_events}/dt={row.dt}/hour={row.hour}")
+    drop_partitions(spark, table, {f"dt={row.dt}/hour={row.hour}" for row in result.toLocalIterator()})
     return result
 
 
@@ -112,9 +149,9 @@ def events_retention(spark: SparkSession, tables_dir: str, as_of: datetime = RET
     """Land the events into a lake, expire partitions older than the
     retention and return what expired."""
     configure(spark)
-    lake = fresh_dir(spark, "retention-lake")
-    write_partitioned(read_table(spark, tables_dir, "landed_events"), lake + "/events", ["dt", "hour"])
-    return expire_events(spark, lake + "/events", as_of, retention_days)
+    table = fresh_dir(spark, "retention-lake") + "/events"
+    replace_by_key(read_table(spark, tables_dir, "landed_events"), table, EVENTS, ["dt", "hour", "batch_id"])
+    return expire_events(spark, table, as_of, retention_days)
 
 
 def events_compaction(spark: SparkSession, tables_dir: str, writes: int = 3) -> DataFrame:

@@ -4,7 +4,7 @@ landed tables."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -87,51 +87,40 @@ def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def hourly_history(partials: DataFrame) -> DataFrame:
-    """Events per wiki and event-time hour, with empty hours inside each
-    wiki's span filled with 0 (one row per wiki and hour, so the series is
-    bounded by time, not by volume)."""
-    hourly = rollup(partials.withColumn("hour_start", F.date_trunc("hour", "window_start")), ["hour_start", "wiki"])
-    hourly = hourly.select("wiki", "hour_start", F.col("event_count").alias("events"))
-    spans = hourly.groupBy("wiki").agg(F.min("hour_start").alias("_first"), F.max("hour_start").alias("_last"))
-    grid = spans.select("wiki", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return grid.join(hourly, ["wiki", "hour_start"], "left").select(
-        "wiki", "hour_start", F.coalesce("events", F.lit(0)).cast("double").alias("events")
-    )
+FORECAST_LAGS = [1, 2, 3, 24]
 
 
-FORECAST_LAGS = [1, 2, 3, 24]
+def hourly_features(partials: DataFrame) -> DataFrame:
+    """One row per wiki and hour with events, and for the hour after each of
+    those: its events (0 if it had none), the events of earlier hours and the
+    mean of the 24 hours before.
+
+    Windows range over time, so hours without events need no rows, and a stray
+    event time decades away adds two rows."""
+    hourly = rollup(partials.withColumn("hour_start", F.date_trunc("hour", "window_start")), ["hour_start", "wiki"])
+    seen = hourly.select("wiki", "hour_start", F.col("event_count").cast("double").alias("events"))
+    after = seen.select("wiki", F.col("hour_start") + F.expr("INTERVAL 1 HOUR"), F.lit(0.0))
+    hours = seen.union(after).groupBy("wiki", "hour_start").agg(F.sum("events").alias("events"))
+    by_hour = Window.partitionBy("wiki").orderBy(F.unix_seconds("hour_start"))
+    past = lambda first, last: F.coalesce(F.sum("events").over(by_hour.rangeBetween(-first * 3600, -last * 3600)), F.lit(0.0))
+    return hours.select("*", *[past(lag, lag).alias(f"lag_{lag}") for lag in FORECAST_LAGS], (past(24, 1) / 24).alias("mean_24"))
 
 
-def lag_features(history: DataFrame) -> DataFrame:
-    """Lagged counts and a 24-hour mean for each wiki and hour; ``events`` is
-    the target, the hour's own count."""
-    by_wiki = Window.partitionBy("wiki").orderBy("hour_start")
-    out = history
-    for lag in FORECAST_LAGS:
-        out = out.withColumn(f"lag_{lag}", F.coalesce(F.lag("events", lag).over(by_wiki), F.lit(0.0)))
-    return out.withColumn("mean_24", F.coalesce(F.avg("events").over(by_wiki.rowsBetween(-24, -1)), F.lit(0.0)))
+def fit_forecast(features: DataFrame) -> PipelineModel:
+    """A linear model of an hour's events on the hours before."""
+    inputs = [f"lag_{lag}" for lag in FORECAST_LAGS] + ["mean_24"]
+    stages = [VectorAssembler(inputCols=inputs, outputCol="features"), LinearRegression(featuresCol="features", labelCol="events", regParam=0.1)]
+    return Pipeline(stages=stages).fit(features)
 
 
 def activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next hour's events per wiki: a linear model on lagged hourly counts,
     fitted on all wikis' history, applied to the hour after each wiki's last."""
-    partials = read_table(spark, tables_dir, "landed_partials")
-    history = hourly_history(partials)
-    features = lag_features(history)
-    cols = [f"lag_{lag}" for lag in FORECAST_LAGS] + ["mean_24"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="events", regParam=0.1).fit(assembler.transform(features))
-    # Features of the next hour: the last hours shifted by one.
-    by_wiki = Window.partitionBy("wiki").orderBy(F.col("hour_start").desc())
-    recent = history.withColumn("_back", F.row_number().over(by_wiki)).where(F.col("_back") <= 24)
-    nxt = recent.groupBy("wiki").agg(
-        (F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
-        *[F.max(F.when(F.col("_back") == lag, F.col("events"))).alias(f"lag_{lag}") for lag in FORECAST_LAGS],
-        F.avg("events").alias("mean_24"),
-    ).na.fill(0.0, subset=cols)
-    predicted = model.transform(assembler.transform(nxt))
+    features = hourly_features(read_table(spark, tables_dir, "landed_partials"))
+    latest = F.max("hour_start").over(Window.partitionBy("wiki"))
+    marked = features.withColumn("_next", F.col("hour_start") == latest)
+    predicted = fit_forecast(marked.where(~F.col("_next"))).transform(marked.where("_next"))
     return predicted.select(
-        "wiki", "forecast_hour", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_events"),
+        "wiki", F.col("hour_start").alias("forecast_hour"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_events"),
         F.col("lag_1").alias("last_hour_events"),
     )

@@ -18,6 +18,8 @@ ORACLE_SQL: dict[str, str] = {
     "top_titles": events.TOP_TITLES_SQL,
     "consumer_error_alarm": health.CONSUMER_ERROR_ALARM_SQL,
     "consumer_lag_alarm": health.CONSUMER_LAG_ALARM_SQL,
+    "consumer_lag_by_shard": health.CONSUMER_LAG_BY_SHARD_SQL,
+    "editor_retention": events.EDITOR_RETENTION_SQL,
     "consumer_health_daily": health.CONSUMER_HEALTH_DAILY_SQL,
     "invocation_retries": health.INVOCATION_RETRIES_SQL,
     "partition_inventory": audits.PARTITION_INVENTORY_SQL,

@@ -20,21 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete(spark: SparkSession, path: str) -> bool:
-    """Delete a folder this library wrote earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.delete(hpath, True))
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _fs_and_path(spark, src)
-    _, hdst = _fs_and_path(spark, dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(hsrc, hdst))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):

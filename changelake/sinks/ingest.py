@@ -51,7 +51,7 @@ def land(batches, lake: str, summary: DataFrame | None = None) -> None:
     kept = batches.kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_by_key(batches.events_by_batch, events_path(lake), EVENTS_STORED, BATCH_KEY)
-        replace_by_key(batches.partials_by_batch, partials_path(lake), PARTIALS_STORED, BATCH_KEY)
+        replace_by_key(batches.partials_by_batch, partials_path(lake), PARTIALS_STORED, BATCH_KEY, order=["batch_no", "window_start", "wiki"])
         dated = (summary or batches.summary).withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn(
             "hour", F.date_format("processed_at", "HH")
         )

@@ -23,16 +23,18 @@ from pyspark.sql import types as T
 from changelake.sinks import fs
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite", order: list[str] | None = None) -> None:
     """Write ``df`` as Parquet under ``path``, one folder per partition value.
 
     Rows are rebalanced on the partition columns first, so each partition
     gets few files instead of one per task, while adaptive execution still
     splits a partition too big for one task.  ``overwrite`` replaces only
-    the partitions present in ``df`` (dynamic partition overwrite).
+    the partitions present in ``df`` (dynamic partition overwrite).  Rows of
+    each file follow ``order`` where it is given.
     """
+    rows = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
+        (rows.sortWithinPartitions(*partition_by, *order) if order else rows)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -50,12 +52,12 @@ def _publish(spark: SparkSession, path: str, number: int, partitions: dict[str,
     fs.write_text(spark, f"{path}/_current/{number + 1}", json.dumps(partitions))
 
 
-def _add_version(df: DataFrame, path: str, partition_by: list[str]) -> tuple[str, list[str]]:
+def _add_version(df: DataFrame, path: str, partition_by: list[str], order: list[str] | None = None) -> tuple[str, list[str]]:
     """Write ``df`` as a version that nobody reads yet; returns its id and the
     partitions in it."""
     version = uuid.uuid4().hex[:12]
     folders = [f"{path}/version={version}"]
-    write_partitioned(df, folders[0], partition_by)
+    write_partitioned(df, folders[0], partition_by, order=order)
     for _ in partition_by:
         folders = [inner for folder in folders for inner in fs.list_dirs(df.sparkSession, folder)]
     return version, [folder.split(f"version={version}/", 1)[1] for folder in folders if "=" in folder.rsplit("/", 1)[1]]
@@ -73,16 +75,19 @@ def read_lake_table(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return _read(spark, path, schema, _current(spark, path)[1])
 
 
-def replace_by_key(df: DataFrame, path: str, schema: T.StructType, keys: list[str], partition_by: list[str] = ["dt", "hour"]) -> None:
+def replace_by_key(
+    df: DataFrame, path: str, schema: T.StructType, keys: list[str], partition_by: list[str] = ["dt", "hour"], order: list[str] | None = None
+) -> None:
     """Land ``df`` so that its rows replace all earlier rows with the same
     ``keys``, which include the partition columns, and leave the others alone.
+    Each file written has its rows in ``order`` where that is given.
 
     Partitions where no key comes back only grow by the new files. In the rest,
     the old rows that stay are written anew. Only partition names reach the
     driver."""
     spark, path = df.sparkSession, path.rstrip("/")
     number, partitions = _current(spark, path)
-    version, touched = _add_version(df.select(*schema.fieldNames()), path, partition_by)
+    version, touched = _add_version(df.select(*schema.fieldNames()), path, partition_by, order)
     shared = [p for p in touched if p in partitions]
     if shared:
         new = _read(spark, path, schema, {p: [version] for p in shared}).select(*keys).distinct()
@@ -91,7 +96,7 @@ def replace_by_key(df: DataFrame, path: str, schema: T.StructType, keys: list[st
         clashing = ["/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in again]
         if clashing:
             old = _read(spark, path, schema, {p: partitions[p] for p in clashing})
-            rest, left = _add_version(old.join(new, keys, "left_anti").select(*schema.fieldNames()), path, partition_by)
+            rest, left = _add_version(old.join(new, keys, "left_anti").select(*schema.fieldNames()), path, partition_by, order)
             partitions |= {p: [rest] if p in left else [] for p in clashing}
     _publish(spark, path, number, partitions | {p: [*partitions.get(p, []), version] for p in touched})
 
@@ -102,3 +107,14 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, partition_by:
     number, partitions = _current(spark, path)
     version, written = _add_version(_read(spark, path, schema, partitions), path, partition_by)
     _publish(spark, path, number, {p: [version] for p in written})
+
+
+def drop_partitions(spark: SparkSession, path: str, expired: set[str]) -> None:
+    """Take partitions (such as ``dt=2026-03-02/hour=05``) out of the table.
+
+    Like every superseded version, their files stay until the storage's own
+    lifecycle rule removes them."""
+    path = path.rstrip("/")
+    number, partitions = _current(spark, path)
+    if expired & partitions.keys():
+        _publish(spark, path, number, {p: versions for p, versions in partitions.items() if p not in expired})

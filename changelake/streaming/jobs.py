@@ -26,9 +26,10 @@ from changelake.streaming.ingest import (
 
 
 def feed_source(tables_dir: str) -> str:
-    """Stream source path of the feed table (a glob, so a single table file
-    works as well as a folder of files)."""
-    return table_path(tables_dir, "change_feed") + "*"
+    """Stream source path of the feed table. It is a pattern that matches this
+    name only, since a stream takes a single file by pattern but not by name."""
+    path = table_path(tables_dir, "change_feed")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_ingest_into(spark: SparkSession, tables_dir: str, lake: str, files_per_trigger: int | None = None) -> None:
@@ -84,30 +85,38 @@ def sliding_activity(spark: SparkSession, tables_dir: str, length_minutes: int =
 
 
 def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes",
-                              window_length: str = "1 minute") -> DataFrame:
+                              window_length: str = "1 minute", ahead: str = "5 minutes", root: str | None = None,
+                              files_per_trigger: int = 1) -> DataFrame:
     """Per-minute counts per wiki from a true streaming aggregation with an
     event-time watermark: windows are emitted once the watermark passes
     them, and events later than ``lateness`` behind the latest event time
-    seen are dropped.  Validation is stateless and runs in the stream; the
-    output is appended to a Parquet sink and read back."""
+    seen are dropped.  Windows that the watermark has not passed when the
+    feed ends stay open and come with a later run.
+
+    A wrong clock must not close windows for everybody: events dated more
+    than ``ahead`` after their own arrival never reach the watermark.  They
+    go to the table ``root``/future instead.  With the ``root`` of an earlier
+    run, the stream goes on where that ended."""
     configure(spark)
-    root = fresh_dir(spark, "watermarked-counts")
-    stream = feed_stream(spark, feed_source(tables_dir), files_per_trigger=1)
+    root = root or fresh_dir(spark, "watermarked-counts")
+    stream = feed_stream(spark, feed_source(tables_dir), files_per_trigger)
     parsed = stream.select(*FEED_META, strict_json(F.col("payload")).alias("doc")).where(F.col("doc").isNotNull())
     rows = enrich_frame(parsed, FEED_META, "doc", "polled_at")
     valid = rows.where(reject_reason(F.col("event_id"), F.col("event_time"), F.col("wiki")).isNull())
+    future = F.col("event_time") > F.col("arrived_at") + F.expr(f"INTERVAL {ahead}")
     counts = (
-        valid.withWatermark("event_time", lateness)
+        valid.where(~future).withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window_length).alias("w"), "wiki")
         .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "edit").alias("edits"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "wiki", "events", "edits")
     )
-    query = (
-        counts.writeStream.outputMode("append").format("parquet")
-        .option("path", root + "/counts").option("checkpointLocation", root + "/_checkpoints/counts")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    for name, rows in (("counts", counts), ("future", valid.where(future).select("seq", "event_id", "event_time", "arrived_at", "wiki"))):
+        query = (
+            rows.writeStream.outputMode("append").format("parquet")
+            .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoints/{name}")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, wiki string, events bigint, edits bigint"
     ).parquet(root + "/counts")
