@@ -1,14 +1,17 @@
 """Find passages of test sets in a corpus, edited copies included.
 
-Rare word triples of each test item are the seeds. A document that holds one
-is aligned with the item around that place (Smith-Waterman over words), and
-the alignment's score decides. Test items are taken in blocks of bounded size;
-each block is held against every document."""
+An alignment (Smith-Waterman over words) of a document with a test item decides
+by its score. A score that counts needs a least number of the item's words
+close together, so some of the item's rarest words must be among them: only the
+places where enough of these meet are aligned, and no other place can count.
+Test items are taken in blocks of bounded size; each block is held against
+every document."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -18,13 +21,13 @@ from pyspark.sql import functions as F
 from changelake.llm.near_duplicates import words_of
 from changelake.sources.tables import read_table
 
-GRAM = 3
+PASSAGE = 3
 MATCH, MISS, GAP = 2, -1, 1
 RESULT = "doc_id long, item_id long, score double, first_word long, n_words long"
 
 
 class Block:
-    """Test items with their word triples, small enough to send to every task."""
+    """Test items and their rare words, small enough to send to every task."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.vocabulary: dict[bytes, int] = {}
@@ -33,45 +36,51 @@ class Block:
             words = words_of(text)
             if words:
                 codes = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-                self.items.append((item_id, np.array(codes + [0] * (GRAM - len(codes)), dtype=np.int64), len(codes)))
-        grams = [self.grams(codes) for _, codes, _ in self.items]
-        self.gram = np.concatenate([*grams, np.empty(0, np.int64)])
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)]).astype(np.int64)
-        self._sort(np.argsort(self.gram, kind="stable"))
-
-    def _sort(self, chosen: np.ndarray) -> None:
-        self.gram, self.item, self.place = self.gram[chosen], self.item[chosen], self.place[chosen]
+                self.items.append((item_id, np.array(codes, dtype=np.int64)))
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        codes = np.fromiter(map(self.vocabulary.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        return np.append(codes, [0] * (GRAM - len(codes))) if len(codes) < GRAM else codes
-
-    @staticmethod
-    def grams(codes: np.ndarray) -> np.ndarray:
-        """Codes of word triples; 0 where a word is in no item. A text of fewer
-        words counts as one triple."""
-        a, b, c = codes[:-2], codes[1:-1], codes[2:]
-        known = (a > 0) & (b > 0) & (c > 0) if len(a) > 1 else a > 0
-        return np.where(known, (a << 42) | (b << 21) | c, 0)
-
-    def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``codes`` whose triple is a seed, and its first entry."""
-        grams = self.grams(codes)
-        at = np.flatnonzero(grams)
-        entry = np.searchsorted(self.gram, grams[at])
-        found = entry < len(self.gram)
-        found[found] = self.gram[entry[found]] == grams[at[found]]
-        return at[found], entry[found]
-
-    def keep_rare(self, seen: dict[int, int]) -> None:
-        """Keep each item's rarer half of triples, so that an item that leaked
-        into many documents keeps seeds too."""
-        counts = np.array([seen.get(int(g), 0) for g in self.gram], dtype=np.int64)
-        order = np.lexsort((self.place, counts, self.item))
-        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        size = np.bincount(self.item, minlength=len(self.items))[self.item[order]]
-        self._sort(np.sort(order[rank < (size + 1) // 2]))
+        """Codes of words; 0 where a word is in no item."""
+        return np.fromiter(map(self.vocabulary.get, words, repeat(0)), dtype=np.int64, count=len(words))
+
+    def choose_seeds(self, uses: dict[int, int], least: float) -> None:
+        """Choose each item's seeds, its rarest words by their ``uses`` in the
+        corpus.
+
+        A score of ``least`` leaves at most length - need of the item's words
+        unmatched. Of that many seeds and ``quorum`` more, ``quorum`` are matched
+        therefore, within ``span`` words. This holds for any choice of seeds;
+        rare ones only save work."""
+        count = np.array([uses.get(code, 0) for code in range(len(self.vocabulary) + 1)], dtype=np.int64)
+        length = np.array([len(words) for _, words in self.items], dtype=np.int64)
+        floor = [max(ceil(least * MATCH * n - 1e-9), MATCH * (min(n, PASSAGE) - 1) + 1) for n in length.tolist()]
+        self.floor = np.array(floor, dtype=np.int64)
+        self.need = -(-self.floor // MATCH)
+        self.quorum = np.minimum(self.need, 1 + length // 8)
+        self.span = length + (MATCH * length - self.floor) // GAP
+        seeds = [
+            np.unique(words[np.argsort(count[words], kind="stable")[: len(words) - need + quorum]])
+            for (_, words), need, quorum in zip(self.items, self.need, self.quorum)
+        ]
+        seed = np.concatenate([*seeds, np.empty(0, np.int64)])
+        self.holder = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[np.argsort(seed, kind="stable")]
+        self.holders = np.bincount(seed, minlength=len(count))
+        self.first = np.cumsum(self.holders) - self.holders
+
+    def places(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items and the stretches (start, end) of ``codes`` that can hold them."""
+        at = np.flatnonzero(self.holders[codes])
+        times = self.holders[codes[at]]
+        entry = np.repeat(self.first[codes[at]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item, at = self.holder[entry], np.repeat(at, times)
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[order]
+        last = np.arange(len(at)) + self.quorum[item] - 1
+        met = np.flatnonzero(last < len(at))
+        met = met[(item[last[met]] == item[met]) & (at[last[met]] - at[met] < self.span[item[met]])]
+        item, start, end = item[met], at[met] - self.span[item[met]] + 1, at[met] + self.span[item[met]]
+        opens = np.append(True, (item[1:] != item[:-1]) | (start[1:] > end[:-1]))[: len(item)]
+        closes = np.append(opens[1:], True)[: len(item)]
+        yield from zip(item[opens].tolist(), np.maximum(start[opens], 0).tolist(), end[closes].tolist())
 
 
 def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -91,39 +100,33 @@ def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 def _count(block: Block):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(len(block.gram) + 1, dtype=np.int64)
+        uses = np.zeros(len(block.vocabulary) + 1, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen[np.unique(block.hits(block.encode(words_of(text)))[1])] += 1
-        at = np.flatnonzero(seen)
-        yield pd.DataFrame({"gram": block.gram[at], "docs": seen[at]})
+                uses += np.bincount(block.encode(words_of(text)), minlength=len(uses))
+        at = np.flatnonzero(uses)
+        yield pd.DataFrame({"word": at, "uses": uses[at]})
 
     return run
 
 
-def _search(block: Block, least: float):
+def _search(block: Block):
     def matches(codes: np.ndarray) -> dict[int, tuple[float, int, int]]:
         found: dict[int, tuple[float, int, int]] = {}
-        covered: dict[int, int] = {}
-        for at, entry in zip(*block.hits(codes)):
-            gram = block.gram[entry]
-            while entry < len(block.gram) and block.gram[entry] == gram:
-                item, place = int(block.item[entry]), int(block.place[entry])
-                entry += 1
-                if covered.get(item, -1) > at:
-                    continue
-                item_id, words, length = block.items[item]
-                words = words[:length]
-                slack = length // 3 + 2
-                start = max(0, int(at) - place - slack)
-                window = codes[start : int(at) - place + length + slack]
-                if np.isin(window, words).sum() < least * length:
-                    continue
-                covered[item] = int(at) - place + length
-                score, end = align(words, window)
-                share = score / (MATCH * length)
-                if share >= least and share > found.get(item_id, (0,))[0]:
-                    found[item_id] = (share, max(start, start + end - length), min(length, end))
+        for item, start, stop in block.places(codes):
+            item_id, words = block.items[item]
+            length = len(words)
+            if length < PASSAGE < len(codes):
+                continue
+            window = codes[start:stop]
+            known = np.append(0, np.cumsum(np.isin(window, words)))
+            span = min(int(block.span[item]), len(window))
+            if (known[span:] - known[: len(known) - span]).max() < block.need[item]:
+                continue
+            score, end = align(words, window)
+            share = score / (MATCH * length)
+            if score >= block.floor[item] and share > found.get(item_id, (0,))[0]:
+                found[item_id] = (share, max(start, start + end - length), min(length, end))
         return found
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,14 +161,16 @@ def leaked_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
     Returns one row per document and item: score, the alignment's score as a
     share of a perfect copy's (at least ``least``), and the words of the
-    document where it lies. Case and white space don't count. Null or empty
-    texts on either side match nothing; repeated rows give repeated results;
-    other columns are ignored."""
+    document where it lies. Case and white space don't count. A match has three
+    words of the item at least; an item of fewer words is no passage, and only
+    documents of up to three words can hold it. Null or empty texts on either
+    side match nothing; repeated rows give repeated results; other columns are
+    ignored."""
     docs, found = docs.select("doc_id", "text"), None
     for block in blocks(benchmark, block_words):
-        seen = docs.select("text").mapInPandas(_count(block), "gram long, docs long").groupBy("gram").agg(F.sum("docs"))
-        block.keep_rare(dict(map(tuple, seen.collect())))
-        matches = docs.mapInPandas(_search(block, least), RESULT)
+        uses = docs.select("text").mapInPandas(_count(block), "word long, uses long").groupBy("word").agg(F.sum("uses"))
+        block.choose_seeds(dict(map(tuple, uses.collect())), least)
+        matches = docs.mapInPandas(_search(block), RESULT)
         found = matches if found is None else found.union(matches)
     return spark.createDataFrame([], RESULT) if found is None else found
 

@@ -53,6 +53,21 @@ def test_leaked_passages_and_edited_copies(spark, docs_of):
     assert leaked_passages(spark, docs_of(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaked_passages_with_many_edits(spark, docs_of):
+    rng = random.Random(11)
+    words = lambda n: [rng.choice("abcdefghij") + str(rng.randrange(300)) for _ in range(n)]
+    item = words(40)
+    fifth = ["changed" if at % 5 == 4 else word for at, word in enumerate(item)]
+    third = ["changed" if at % 3 == 2 else word for at, word in enumerate(item)]
+    spread = [w for word in item[:39] for w in (word, "added")]
+    half = ["changed" if at % 2 else word for at, word in enumerate(item)]
+    rows = [(n, " ".join(words(50) + copy + words(50))) for n, copy in enumerate([fifth, third, spread, half])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in leaked_passages(spark, docs_of(rows), benchmark).collect()}
+    # Matched words count 2, changed and added ones -1, of 80; ends don't cost.
+    assert found == {0: (2 * 32 - 7) / 80, 1: (2 * 27 - 13) / 80, 2: (2 * 39 - 38) / 80}
+
+
 def test_toxicity_folds_variants_and_spares_phrases(spark, docs_of):
     texts = ["what an idiot", "what an 1d10t", "what an іdіоt", "put it in the trash can", "a quiet day", *ODD_TEXTS]
     found = docs_of(list(enumerate(texts))).select("doc_id", toxicity_of(F.col("text"), {}).alias("score")).collect()
