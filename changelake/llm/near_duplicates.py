@@ -5,7 +5,8 @@ into bins; the smallest value of each bin is the signature, and an empty bin
 borrows from a bin that a fixed random order names (optimal densification).
 Documents that agree in a whole band of bins share a bucket. A bucket proposes
 each member to a few hubs instead of proposing all pairs, and every proposed
-link is confirmed on the full shingle sets."""
+link is confirmed on the full shingle sets. Where that leaves a bucket in
+several groups, an exact join on rare shingles looks for links between them."""
 
 from __future__ import annotations
 
@@ -23,6 +24,7 @@ from changelake.sources.tables import read_table
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
+SLOT_BITS = 18
 _STARTS = np.array([(i << 64) // BINS for i in range(BINS)], dtype=np.uint64)
 _rng = np.random.default_rng(20)
 # For each bin, the order in which it asks the others for a value.
@@ -116,8 +118,9 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def _candidates(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a member and a hub of one of its buckets.
+def _candidates(spark: SparkSession, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of a member and a hub of one of its buckets, and the buckets'
+    members.
 
     Every bucket has two hubs: its smallest id, and the member that shares
     buckets with the most others (the text that the rest were copied from).
@@ -134,7 +137,95 @@ def _candidates(spark: SparkSession, texts: DataFrame) -> DataFrame:
         .union(rows.join(hubs, ["band", "bucket"]).select("doc_id", "hub"))
         .union(rows.join(beside, ["band", "bucket", "beside"]).select("doc_id", "near"))
     )
-    return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return _ordered(pairs.where("a != b")), rows
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _count_slots(width: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        uses = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                uses += np.bincount(_slots(shingle_set(words_of(text), width)), minlength=len(uses))
+        at = np.flatnonzero(uses)
+        yield pd.DataFrame({"slot": at, "uses": uses[at]})
+
+    return run
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _rare_shingles(width: int, percent: int, uses: np.ndarray):
+    """The shingles of each text, rarest first, up to the last place where the
+    first one in common with a similar text can stand: ``short`` marks the
+    places that are enough if the other text has as many shingles or more."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for doc_id, group, text in zip(batch["doc_id"], batch["group"], batch["text"]):
+                shingles = shingle_set(words_of(text), width)
+                n = len(shingles)
+                place = np.arange(n + 1 + -percent * n // 100)
+                rare = shingles[np.argsort(uses[_slots(shingles)], kind="stable")[: len(place)]]
+                short = place <= n + -2 * percent * n // (100 + percent)
+                parts.append(pd.DataFrame({"shingle": rare.view(np.int64), "doc_id": doc_id, "group": group, "n": n, "place": place, "short": short}))
+            if parts:
+                yield pd.concat(parts)
+
+    return run
+
+
+def _between_groups(spark: SparkSession, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts (doc_id, group, text) of different groups, among them
+    all that have ``percent`` per cent in common.
+
+    Similar texts share a shingle near the front of any common order. The order
+    by number of uses, counted in slots of the hash range, keeps the pairs few.
+    For each shingle, the texts outside its largest group are held against all."""
+    slots = texts.select("text").mapInPandas(_count_slots(width), "slot long, uses long").groupBy("slot").agg(F.sum("uses").alias("uses")).toArrow()
+    uses = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    uses[slots["slot"].to_numpy()] = slots["uses"].to_numpy()
+    rows = texts.select("doc_id", "group", "text").mapInPandas(_rare_shingles(width, percent, uses), "shingle long, doc_id long, group long, n long, place long, short boolean")
+    rows = saved(spark, rows, "rare-shingles")
+    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"))
+    crowds = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("main"), (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+    # A crowded shingle's comparisons are dealt over several tasks.
+    rows = saved(spark, rows.join(crowds.withColumn("parts", (F.col("others") / 50).cast("int") + 1), "shingle"), "shared-shingles")
+    one = rows.where("group != main").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    other = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    fits = f"""x.group != y.group and {percent} * greatest(x.n, y.n) <= 100 * least(x.n, y.n)
+        and (x.short and x.n <= y.n or y.short and y.n <= x.n)
+        and {100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)"""
+    pairs = one.alias("x").join(other.alias("y"), F.expr(f"x.shingle = y.shingle and x.part = y.part and {fits}"))
+    return _ordered(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose texts (doc_id, text) are similar enough."""
+    both = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("hub_text")), "b")
+    return both.select("a", "b", "text", "hub_text").mapInPandas(_confirm(width, percent), "a long, b long")
+
+
+def _join_groups(spark: SparkSession, groups: DataFrame, buckets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Join the groups (node, component) that share a bucket and have a link
+    that no hub showed."""
+    members = buckets.where("members > 2").join(groups, F.col("doc_id") == F.col("node"), "left").select("band", "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    members = saved(spark, members, "grouped-buckets")
+    split = members.groupBy("band", "bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    apart = saved(spark, members.join(split, ["band", "bucket"]).select("doc_id", "group").distinct().join(texts, "doc_id"), "split-texts")
+    if apart.isEmpty():
+        return groups
+    pairs = saved(spark, _between_groups(spark, apart, width, percent), "group-pairs")
+    links = saved(spark, _linked(pairs, texts, width, percent), "group-links")
+    if links.isEmpty():
+        return groups
+    return connected_components(spark, groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -152,12 +243,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = 5,
     signed = saved(spark, signed, "signatures")
     first = signed.where("words_key is not null and doc_id is not null").groupBy("words_key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     first = saved(spark, first, "distinct-texts")
-    pairs = saved(spark, _candidates(spark, first.select(F.col("first_id").alias("doc_id"), "bands")), "candidates")
+    pairs, buckets = _candidates(spark, first.select(F.col("first_id").alias("doc_id"), "bands"))
+    pairs = saved(spark, pairs, "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = saved(spark, docs.join(involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    both = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("hub_text")), "b")
-    links = both.select("a", "b", "text", "hub_text").mapInPandas(_confirm(width, percent), "a long, b long")
-    groups = connected_components(spark, links)
+    groups = connected_components(spark, _linked(pairs, texts, width, percent))
+    groups = _join_groups(spark, groups, buckets, texts, width, percent)
     merged = first.select("words_key", "first_id").join(groups, F.col("first_id") == F.col("node"), "left").select("words_key", F.coalesce("component", "first_id").alias("group_id"))
     return signed.select("doc_id", "n_shingles", "words_key").join(merged, "words_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("component_id")

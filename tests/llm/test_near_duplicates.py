@@ -37,6 +37,16 @@ def test_groups_match_all_pairs(spark, docs_of):
         assert len(found) == len(rows)
 
 
+def test_links_inside_a_family_below_the_limit(spark, docs_of):
+    # Any two texts share a template and stay below the limit, but for each text
+    # and its partner, which have some of their own words in common too.
+    template = [f"t{n}" for n in range(1000)]
+    own = lambda i: [f"p{i // 2}_{n}" for n in range(30)] + [f"o{i}_{n}" for n in range(80)]
+    rows = [(i, " ".join(template + own(i))) for i in range(240)]
+    found = near_duplicate_groups(spark, docs_of(rows), 1, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_many_copies_and_empty_table(spark, docs_of):
     same = [(i, "the same few words again and again") for i in range(500)]
     found = near_duplicate_groups(spark, docs_of([*same, (None, "the same few words again and again")])).collect()
