@@ -72,11 +72,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_chars: int =
     Lines count as equal by their key, and keys shorter than ``least_chars``
     always stay. Returns doc_id, n_lines (before), n_dropped and text, the lines
     that stay. A null or empty text is one empty line. Rows without an id keep
-    all lines; rows that share an id count as one document. Other columns are
-    ignored."""
-    docs = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
-    keyed = docs.where("doc_id is not null").select("doc_id", F.posexplode("lines").alias("at", "line")).select("doc_id", "at", line_key(F.col("line")).alias("key"))
-    lines = keyed.where(F.char_length("key") >= least_chars).select("doc_id", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+    all lines; rows that share an id count as one document, and each loses its own
+    repeated lines. Other columns are ignored."""
+    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+    keyed = docs.where("doc_id is not null").select("doc_id", "version", F.posexplode("lines").alias("at", "line")).withColumn("key", line_key(F.col("line")))
+    lines = keyed.where(F.char_length("key") >= least_chars).select("doc_id", "version", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     lines = saved(spark, lines, "lines")
 
     cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
@@ -86,8 +86,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, least_chars: int =
         runs.add((batch if upper is None else batch.where(F.col("doc_id") <= upper)).select(*KEY, "doc_id"))
         upper = cut
 
-    surplus = lines.join(runs.settled(), KEY).where("doc_id != last_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("at").alias("dropped"))
-    marked = docs.join(surplus.hint("merge"), F.col("doc_id") == F.col("id"), "left")
+    # Written first, the settled lines are dealt apart from the count of each line,
+    # so that a very common line can be split.
+    settled = saved(spark, runs.settled().select(*KEY, "last_id"), "settled")
+    surplus = lines.join(settled, KEY).where("doc_id != last_id").groupBy("doc_id", "version").agg(F.collect_set("at").alias("dropped"))
+    marked = docs.join(surplus.hint("merge"), ["doc_id", "version"], "left")
     none = F.expr("cast(array() as array<int>)")
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", none))
     return marked.withColumn("stay", stay).select(

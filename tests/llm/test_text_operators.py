@@ -35,6 +35,13 @@ def test_repeated_lines_match_a_plain_count(spark, docs_of):
     assert drop_repeated_lines(spark, docs_of([])).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark, docs_of):
+    common = "a line that is long enough and that many documents have in common"
+    rows = [(i, common) for i in range(5, 10)] + [(1, f"{common}\nonly here"), (1, "a line of its own\nand another"), (1, common)]
+    found = drop_repeated_lines(spark, docs_of(rows)).where("doc_id in (1, 9)").collect()
+    assert sorted((r.doc_id, r.n_dropped, r.text) for r in found) == [(1, 0, "a line of its own\nand another"), (1, 1, ""), (1, 1, "only here"), (9, 0, common)]
+
+
 def test_leaked_passages_and_edited_copies(spark, docs_of):
     rng = random.Random(7)
     words = lambda n: [rng.choice("abcdefghij") + str(rng.randrange(300)) for _ in range(n)]
