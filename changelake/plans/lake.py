@@ -19,7 +19,7 @@ from changelake.plans.feed import feed_batches, place_in_batch, rejected_rows
 from changelake.schemas import BATCH_SUMMARY, EVENTS, EVENTS_COLUMNS, MEASURES, PARTIALS, PARTIALS_COLUMNS, ROLLUP_COLUMNS
 from changelake.session import configure, fresh_dir
 from changelake.sinks.ingest import land, read_events
-from changelake.sinks.lake import compact, drop_partitions, read_lake_table, replace_by_key, write_partitioned
+from changelake.sinks.lake import compact, drop_partitions, read_lake_table, replace_by_key, stored_rows, vacuum, write_partitioned
 from changelake.sinks.ndjson import export_lines, land_lines
 from changelake.sinks.rollup import merge_partitions, read_rollup
 from changelake.sources.tables import read_table
@@ -136,12 +136,14 @@ def expired_partitions(events: DataFrame, as_of: datetime, retention_days: int)
 
 
 def expire_events(spark: SparkSession, table: str, as_of: datetime, retention_days: int) -> DataFrame:
-    """Take the expired (dt, hour) partitions out of the lake's events table;
-    returns them with their row counts.  Partials are never touched."""
+    """Delete the expired (dt, hour) partitions from the lake's events table;
+    returns them with their row counts.  Partials are never touched.  Files that
+    a reader has pinned go with a later vacuum."""
     path = fresh_dir(spark, "expired-report")
     expired_partitions(read_lake_table(spark, table, EVENTS), as_of, retention_days).write.parquet(path)
     result = spark.read.schema("dt string, hour string, rows bigint").parquet(path)
     drop_partitions(spark, table, {f"dt={row.dt}/hour={row.hour}" for row in result.toLocalIterator()})
+    vacuum(spark, table)
     return result
 
 
@@ -154,15 +156,39 @@ def events_retention(spark: SparkSession, tables_dir: str, as_of: datetime = RET
     return expire_events(spark, table, as_of, retention_days)
 
 
+def land_in_parts(events: DataFrame, table: str, writes: int) -> None:
+    """Land the events in several writes, which leaves many small files."""
+    for part in range(writes):
+        own = events.where(F.pmod(F.xxhash64("batch_id"), F.lit(writes)) == part)
+        replace_by_key(own, table, EVENTS, ["dt", "hour", "batch_id"])
+
+
+def maintain(spark: SparkSession, table: str, as_of: datetime, retention_days: int) -> None:
+    """Expire old event partitions, compact the rest, and delete the files that
+    nothing uses any more."""
+    expire_events(spark, table, as_of, retention_days)
+    compact(spark, table, EVENTS)
+    vacuum(spark, table)
+
+
+def lake_maintenance(spark: SparkSession, tables_dir: str, as_of: datetime = RETENTION_AS_OF, retention_days: int = 30) -> DataFrame:
+    """Land events and partials, do the nightly upkeep, and count the rows in all
+    files that are still stored, whether or not a table lists them."""
+    configure(spark)
+    lake = fresh_dir(spark, "maintained-lake")
+    land_in_parts(read_table(spark, tables_dir, "landed_events"), lake + "/events", writes=2)
+    replace_by_key(read_table(spark, tables_dir, "landed_partials"), lake + "/partials", PARTIALS, ["dt", "hour", "batch_id"])
+    maintain(spark, lake + "/events", as_of, retention_days)
+    stored = [stored_rows(spark, f"{lake}/{name}", schema).select(F.lit(name).alias("table_name"), "dt", "hour") for name, schema in (("events", EVENTS), ("partials", PARTIALS))]
+    return stored[0].union(stored[1]).groupBy("table_name", "dt", "hour").agg(F.count("*").alias("rows"))
+
+
 def events_compaction(spark: SparkSession, tables_dir: str, writes: int = 3) -> DataFrame:
     """Land the events in several writes, which leaves many small files, compact
     every (dt, hour) partition, and return the whole table afterwards."""
     configure(spark)
     table = fresh_dir(spark, "compaction-lake") + "/events"
-    events = read_table(spark, tables_dir, "landed_events")
-    for part in range(writes):
-        own = events.where(F.pmod(F.xxhash64("batch_id"), F.lit(writes)) == part)
-        replace_by_key(own, table, EVENTS, ["dt", "hour", "batch_id"])
+    land_in_parts(read_table(spark, tables_dir, "landed_events"), table, writes)
     compact(spark, table, EVENTS)
     return read_lake_table(spark, table, EVENTS).select(*EVENTS_COLUMNS)
 

@@ -27,6 +27,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it is absent."""
+    return [folder.rstrip("/").rsplit("/", 1)[1] for folder in list_dirs(spark, path)]
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the files in a folder; none if it is absent."""
     fs, hpath = _fs_and_path(spark, path)
@@ -55,3 +60,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
     if not fs.rename(draft, hpath):
         raise OSError(f"cannot publish {path}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made; it may be gone already."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

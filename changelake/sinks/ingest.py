@@ -8,17 +8,22 @@ events or partials.
 Batches of one hour with the same fingerprint stand for one delivery, of which
 the highest batch_no counts. The tables keep them all, and reading drops the
 others, so the outcome does not depend on the order of writes.
+
+The three tables change together: a reader of one snapshot finds all of a batch
+or nothing, also after a stop between two writes.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.schemas import BATCH_SUMMARY, EVENTS, EVENTS_COLUMNS, PARTIALS, PARTIALS_COLUMNS
-from changelake.sinks.lake import read_lake_table, replace_by_key
+from changelake.sinks.lake import TableWrite, read_together, replace_together
 
 BATCH_KEY = ["dt", "hour", "batch_no"]
 # Stored layouts: the declared columns plus the batch_no that wrote them.
@@ -29,16 +34,7 @@ SUMMARY_WITH_PARTITIONS = T.StructType(
 )
 
 
-def events_path(lake: str) -> str:
-    return lake.rstrip("/") + "/events"
-
-
-def partials_path(lake: str) -> str:
-    return lake.rstrip("/") + "/partials"
-
-
-def summary_path(lake: str) -> str:
-    return lake.rstrip("/") + "/batch_summary"
+STORED = {"events": EVENTS_STORED, "partials": PARTIALS_STORED, "batch_summary": SUMMARY_WITH_PARTITIONS}
 
 
 def land(batches, lake: str, summary: DataFrame | None = None) -> None:
@@ -50,31 +46,46 @@ def land(batches, lake: str, summary: DataFrame | None = None) -> None:
     """
     kept = batches.kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_by_key(batches.events_by_batch, events_path(lake), EVENTS_STORED, BATCH_KEY)
-        replace_by_key(batches.partials_by_batch, partials_path(lake), PARTIALS_STORED, BATCH_KEY, order=["batch_no", "window_start", "wiki"])
         dated = (summary or batches.summary).withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn(
             "hour", F.date_format("processed_at", "HH")
         )
-        replace_by_key(dated, summary_path(lake), SUMMARY_WITH_PARTITIONS, BATCH_KEY)
+        replace_together(kept.sparkSession, lake, {
+            "events": TableWrite(batches.events_by_batch, EVENTS_STORED, BATCH_KEY),
+            "partials": TableWrite(batches.partials_by_batch, PARTIALS_STORED, BATCH_KEY, ["batch_no", "window_start", "wiki"]),
+            "batch_summary": TableWrite(dated, SUMMARY_WITH_PARTITIONS, BATCH_KEY),
+        })
     finally:
         kept.unpersist()
 
 
-def _latest_deliveries(rows: DataFrame) -> DataFrame:
-    """Drop the batches that a later one with the same fingerprint replaces."""
+@dataclass
+class Snapshot:
+    """The lake's tables as of one write. ``events`` and ``partials`` have batch_no
+    and are without the batches that a later one replaced; ``summary`` has all."""
+
+    events: DataFrame
+    partials: DataFrame
+    summary: DataFrame
+
+
+def read_snapshot(spark: SparkSession, lake: str) -> Snapshot:
+    """Of batches with equal fingerprint and hour only the last counts, whatever
+    the order of writes."""
+    tables = read_together(spark, lake, STORED)
     same = ["dt", "hour", "batch_id"]
-    seen = rows.select(*same, "batch_no").distinct()
-    replaced = seen.join(seen.groupBy(same).agg(F.max("batch_no").alias("_last")), same).where("batch_no < _last")
-    return rows.join(replaced.drop("_last"), [*same, "batch_no"], "left_anti")
+    batches = tables["batch_summary"].where("enriched > 0").select(*same, "batch_no")
+    replaced = batches.join(batches.groupBy(same).agg(F.max("batch_no").alias("_last")), same).where("batch_no < _last").select(*BATCH_KEY)
+    events, partials = (tables[name].join(replaced, BATCH_KEY, "left_anti") for name in ("events", "partials"))
+    return Snapshot(events, partials, tables["batch_summary"])
 
 
 def read_events(spark: SparkSession, lake: str) -> DataFrame:
-    return _latest_deliveries(read_lake_table(spark, events_path(lake), EVENTS_STORED)).select(*EVENTS_COLUMNS)
+    return read_snapshot(spark, lake).events.select(*EVENTS_COLUMNS)
 
 
 def read_partials(spark: SparkSession, lake: str) -> DataFrame:
-    return _latest_deliveries(read_lake_table(spark, partials_path(lake), PARTIALS_STORED)).select(*PARTIALS_COLUMNS)
+    return read_snapshot(spark, lake).partials.select(*PARTIALS_COLUMNS)
 
 
 def read_summary(spark: SparkSession, lake: str) -> DataFrame:
-    return read_lake_table(spark, summary_path(lake), SUMMARY_WITH_PARTITIONS).select(*BATCH_SUMMARY.fieldNames())
+    return read_snapshot(spark, lake).summary.select(*BATCH_SUMMARY.fieldNames())

@@ -12,7 +12,7 @@ from changelake.operators.enrich import enrich_frame, reject_reason
 from changelake.operators.partials import measure_columns, with_window
 from changelake.plans.feed import FEED_META
 from changelake.session import configure, fresh_dir
-from changelake.sinks.ingest import read_events
+from changelake.sinks.ingest import read_events, read_snapshot
 from changelake.sinks.lake import read_lake_table
 from changelake.sources.tables import table_path
 from changelake.streaming.ingest import (
@@ -47,6 +47,27 @@ def stream_ingest(spark: SparkSession, tables_dir: str, files_per_trigger: int |
     return read_events(spark, lake)
 
 
+def batch_outcomes(spark: SparkSession, lake: str) -> DataFrame:
+    """What a reader of ``lake`` finds of each batch: its rows in events and
+    partials, and whether it landed, was replaced by a later delivery, or had
+    nothing to land."""
+    snapshot = read_snapshot(spark, lake)
+    found = snapshot.summary.select("batch_no", "batch_id", "processed_at", "enriched")
+    for name, rows in (("event_rows", snapshot.events), ("partial_rows", snapshot.partials)):
+        found = found.join(rows.groupBy("batch_no").agg(F.count("*").alias(name)), "batch_no", "left")
+    status = F.when(F.col("enriched") == 0, "empty").when(F.col("event_rows").isNull(), "replaced").otherwise("landed")
+    none = F.lit(0).cast("long")
+    return found.select("batch_no", "batch_id", "processed_at", status.alias("status"), F.coalesce("event_rows", none).alias("event_rows"), F.coalesce("partial_rows", none).alias("partial_rows"))
+
+
+def atomic_ingest(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed into a lake whose events, partials and summaries change
+    together; returns what a reader finds of each batch."""
+    lake = fresh_dir(spark, "atomic-lake")
+    stream_ingest_into(spark, tables_dir, lake, files_per_trigger)
+    return batch_outcomes(spark, lake)
+
+
 def distinct_edits_per_minute(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-minute metrics per wiki counting each event once across the whole
     stream: the lowest-seq valid row of each event_id counts, however late
