@@ -22,6 +22,16 @@ def measure_columns() -> list[Column]:
     ]
 
 
+def measure_changes(change: str = "change") -> list[Column]:
+    """How the six measures change when events come (``change`` 1) and go (-1)."""
+    by = F.col(change)
+    changed = {
+        "event_count": by, "edit_count": F.when(F.col("event_type") == "edit", by), "new_page_count": F.when(F.col("event_type") == "new", by),
+        "bot_count": F.when(F.col("is_bot"), by), "total_bytes_changed": F.col("bytes_changed") * by, "abs_bytes_changed": F.abs("bytes_changed") * by,
+    }
+    return [F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in changed.items()]
+
+
 def with_window(df: DataFrame, seconds: int = 60, ts: str = "event_time") -> DataFrame:
     return df.withColumn("window_start", tumbling_window(F.col(ts), seconds))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.columns import tumbling_window
+from changelake.plans.feed import feed_batches
 from changelake.sources.tables import read_table
 
 
@@ -104,6 +105,39 @@ def consumer_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rank_value(counts: DataFrame, group: str, value: str, share: float, step: float) -> DataFrame:
+    """Per ``group``, the smallest ``value`` that at least ``share`` of the rows don't
+    exceed, exactly; ``counts`` has one row per group and value with their number n.
+
+    A histogram of bars ``step`` wide finds the bar that holds it, and only that
+    bar's values are looked at one by one. So no task sorts a whole group."""
+    bar = F.floor(F.col(value) / step)
+    up_to = lambda order: Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    bars = counts.groupBy(group, bar.alias("bar")).agg(F.sum("n").alias("n")).withColumn("seen", F.sum("n").over(up_to("bar")))
+    bars = bars.withColumn("rank", F.ceil(F.sum("n").over(Window.partitionBy(group)) * F.lit(str(share)).cast("decimal(10,6)")))
+    held = bars.where("seen >= rank and seen - n < rank").select(group, "bar", F.expr("rank - (seen - n)").alias("rank"))
+    inside = counts.withColumn("bar", bar).join(held, [group, "bar"]).withColumn("seen", F.sum("n").over(up_to(value)))
+    return inside.where("seen >= rank").groupBy(group).agg(F.min(value).alias(value))
+
+
+def end_to_end_latency(spark: SparkSession, tables_dir: str, share: float = 0.95) -> DataFrame:
+    """Per hour of arrival, how long changes took until their batch was done, failed
+    attempts included, and how many are in batches that never succeeded."""
+    ends = F.unix_micros("started_at") + F.col("duration_ms") * 1000
+    done = read_table(spark, tables_dir, "consumer_invocations").where("status = 'ok'").groupBy("batch_no").agg(F.min(ends).alias("done"))
+    kept = feed_batches(spark, tables_dir).kept.select("batch_no", "arrived_at", "event_time").join(done, "batch_no", "left")
+    latency = F.col("done") - F.unix_micros("event_time")
+    counts = kept.groupBy(F.date_trunc("hour", "arrived_at").alias("hour_start"), latency.alias("latency")).agg(F.count("*").alias("n"))
+    per_hour = counts.groupBy("hour_start").agg(
+        F.sum("n").alias("events"), F.sum(F.when(F.col("latency").isNull(), F.col("n")).otherwise(0)).alias("unprocessed"),
+        F.sum(F.when(F.col("latency") <= 60_000_000, F.col("n")).otherwise(0)).alias("within_minute"), F.max("latency").alias("longest"),
+    )
+    ranked = rank_value(counts.where("latency is not null"), "hour_start", "latency", share, step=1_000_000)
+    return per_hour.join(ranked, "hour_start", "left").select(
+        "hour_start", "events", "unprocessed", "within_minute", (F.col("latency") / 1e6).alias("p95_seconds"), (F.col("longest") / 1e6).alias("max_seconds")
+    )
+
+
 # Plain SQL (DuckDB dialect) over the named tables, stating what the reports
 # above return; tests compare the Spark jobs with them.
 

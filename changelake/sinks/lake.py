@@ -148,6 +148,16 @@ def replace_together(spark: SparkSession, folder: str, writes: dict[str, TableWr
     _publish(spark, folder, number, tables)
 
 
+def rewrite_together(spark: SparkSession, folder: str, writes: dict[str, TableWrite], partition_by: list[str] = ["dt", "hour"]) -> None:
+    """Replace several tables of ``folder`` as a whole, all at once."""
+    folder = folder.rstrip("/")
+    number, tables = _current(spark, folder)
+    for name, write in writes.items():
+        version, written = _add_version(write.rows.select(*write.schema.fieldNames()), f"{folder}/{name}", partition_by, write.order)
+        tables[name] = {p: [version] for p in written}
+    _publish(spark, folder, number, tables)
+
+
 def read_together(spark: SparkSession, folder: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
     """Tables of ``folder`` by name, all as of the same write."""
     folder = folder.rstrip("/")

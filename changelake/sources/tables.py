@@ -30,3 +30,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of its files."""
+    configure(spark)
+    # A stream takes a single file by pattern but not by name.
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -79,21 +79,6 @@ def start_ingest(spark: SparkSession, feed_path: str, lake: str, checkpoint: str
     return writer.start()
 
 
-def first_copies_micro_batch(path: str):
-    """foreachBatch function keeping, per micro-batch, the lowest-seq valid
-    row of each event_id; the rows land under the micro-batch's epoch, so a
-    replayed epoch rewrites its own folder."""
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        from changelake.operators.dedupe import first_per_key
-
-        valid = FeedBatches(batch).valid
-        first = first_per_key(valid, ["event_id"], ["seq"]).withColumn("epoch", F.lit(epoch_id))
-        first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
-
-    return run
-
-
 def kept_rows_micro_batch(root: str):
     """foreachBatch function keeping the first row per event_id of each consumer
     batch, computed from the whole batch, in the table ``root``/kept."""

@@ -5,24 +5,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelake.functions.columns import strict_json
-from changelake.operators.dedupe import first_per_key
 from changelake.operators.enrich import enrich_frame, reject_reason
-from changelake.operators.partials import measure_columns, with_window
-from changelake.plans.feed import FEED_META
+from changelake.operators.partials import measure_changes, rollup, with_window
+from changelake.plans.feed import FEED_META, FeedBatches
+from changelake.schemas import ENRICHED, FEED, PARTIALS, ROLLUP_COLUMNS
 from changelake.session import configure, fresh_dir
 from changelake.sinks.ingest import read_events, read_snapshot
 from changelake.sinks.lake import read_lake_table
-from changelake.sources.tables import table_path
+from changelake.sources.tables import stream_table, table_path
 from changelake.streaming.ingest import (
     KEPT,
     feed_stream,
-    first_copies_micro_batch,
     kept_rows_micro_batch,
     run_stream,
     start_ingest,
 )
+from changelake.streaming.once import ChangeLog, follow
+
+# What the metrics need of a feed row.
+COUNTED = T.StructType([FEED["seq"], *(ENRICHED[name] for name in ("event_id", "event_time", "event_type", "wiki", "is_bot", "bytes_changed"))])
+ROLLUP = [PARTIALS[name] for name in ROLLUP_COLUMNS]
 
 
 def feed_source(tables_dir: str) -> str:
@@ -68,23 +73,27 @@ def atomic_ingest(spark: SparkSession, tables_dir: str, files_per_trigger: int |
     return batch_outcomes(spark, lake)
 
 
-def distinct_edits_per_minute(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def distinct_edits_per_minute(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Per-minute metrics per wiki counting each event once across the whole
     stream: the lowest-seq valid row of each event_id counts, however late
     its copies arrive.
 
-    Each micro-batch lands its lowest-seq row per event_id in a state table
-    kept next to the stream's checkpoint; the final metrics take the lowest
-    seq per event_id over that state, so no copy is dropped for lateness.
-    With the ``root`` of an earlier run, the stream goes on where that ended.
+    Each trigger adds what it changes to the windows: new events, and a
+    correction where an earlier copy of a counted event arrives.  The metrics
+    are sums over these.  With the ``root`` of an earlier run, the stream goes
+    on where that ended.
     """
-    configure(spark)
     root = root or fresh_dir(spark, "distinct-per-minute")
-    state = root + "/first_copies"
-    run_stream(spark, feed_source(tables_dir), first_copies_micro_batch(state), root + "/_checkpoints/dedupe")
-    rows = spark.read.parquet(state)
-    once = first_per_key(rows, ["event_id"], ["seq"])
-    return with_window(once).groupBy("window_start", "wiki").agg(*measure_columns())
+    log = ChangeLog(spark, root + "/changes", COUNTED)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        deltas = with_window(log.add(batch, epoch_id)).groupBy("window_start", "wiki").agg(*measure_changes()).withColumn("epoch", F.lit(epoch_id))
+        deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(root + "/windows")
+
+    valid = FeedBatches(stream_table(spark, tables_dir, "change_feed", files_per_trigger)).valid
+    follow(valid.select(*COUNTED.fieldNames()), ["seq"], root + "/_checkpoints/once", publish)
+    deltas = spark.read.schema(T.StructType([*ROLLUP, T.StructField("epoch", T.LongType())])).parquet(root + "/windows")
+    return rollup(deltas).where("event_count > 0")
 
 
 def sliding_activity(spark: SparkSession, tables_dir: str, length_minutes: int = 5, slide_minutes: int = 1, root: str | None = None) -> DataFrame:
