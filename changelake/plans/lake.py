@@ -21,7 +21,7 @@ from changelake.session import configure, fresh_dir
 from changelake.sinks.ingest import land, read_events
 from changelake.sinks.lake import compact, drop_partitions, read_lake_table, replace_by_key, stored_rows, vacuum, write_partitioned
 from changelake.sinks.ndjson import export_lines, land_lines
-from changelake.sinks.rollup import merge_partitions, read_rollup
+from changelake.sinks.rollup import fold_days, merge_partitions, read_rollup
 from changelake.sources.tables import read_table
 from changelake.streaming.jobs import stream_ingest_into
 
@@ -195,13 +195,15 @@ def events_compaction(spark: SparkSession, tables_dir: str, writes: int = 3) ->
 
 def rollup_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a materialized per-minute rollup by merging landed partials
-    partition by partition: first the older days, then the newest day, then
-    the newest day again (which changes nothing).  Returns the rollup."""
+    partition by partition: first the older days, which are then folded, then
+    the newest day, then all of them again (which changes nothing).  Returns
+    the rollup."""
     configure(spark)
     root = fresh_dir(spark, "rollup")
     partials = read_table(spark, tables_dir, "landed_partials")
-    newest = partials.agg(F.max("dt")).scalar()
+    newest = partials.agg(F.max("dt")).first()[0] or ""
     merge_partitions(spark, root, partials.where(F.col("dt") < newest))
+    fold_days(spark, root, before=newest)
     merge_partitions(spark, root, partials.where(F.col("dt") >= newest))
-    merge_partitions(spark, root, partials.where(F.col("dt") >= newest))
+    merge_partitions(spark, root, partials)
     return read_rollup(spark, root).select(*ROLLUP_COLUMNS)

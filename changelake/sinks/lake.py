@@ -173,6 +173,19 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, partition_by:
     _publish(spark, path, number, {p: [version] for p in written})
 
 
+def partition_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the table's partitions, such as ``dt=2026-03-02/hour=05``."""
+    return sorted(_current(spark, path.rstrip("/"))[1])
+
+
+def replace_partitions(df: DataFrame, path: str, schema: T.StructType, gone: list[str], partition_by: list[str] = ["dt", "hour"]) -> None:
+    """Land ``df`` as new partitions in place of those named in ``gone``."""
+    path = path.rstrip("/")
+    number, partitions = _current(df.sparkSession, path)
+    version, written = _add_version(df.select(*schema.fieldNames()), path, partition_by)
+    _publish(df.sparkSession, path, number, {p: v for p, v in partitions.items() if p not in gone} | {p: [version] for p in written})
+
+
 def drop_partitions(spark: SparkSession, path: str, expired: set[str]) -> None:
     """Take partitions (such as ``dt=2026-03-02/hour=05``) out of the table. Their
     files stay until :func:`vacuum` deletes them."""

@@ -1,74 +1,47 @@
 """A materialized per-minute rollup kept up to date by merging partitions.
 
-Layout under a rollup folder::
-
-    versions/v=<n>/rollup/part-*.parquet   a complete rollup
-    versions/v=<n>/merged/part-*.parquet   every (dt, hour) merged into it
-
-A merge reads the newest complete version, adds the measures of partitions
-not in its merge list, and writes the next version with both parts; a
-version counts only once both are complete.  Readers read the newest
-complete version, so they never see a half-written merge, and a failed
-merge leaves no trace in what they read.  A partition already in the list
-is skipped, so merging it again changes nothing.
-"""
+What a landing partition (dt, hour) adds to the rollup is stored under its own name,
+and reading sums it all up. So merging a partition rewrites nothing else, and merging
+it again replaces its own share. The hours of a closed day are folded into one share,
+after which that day is final."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.operators.partials import rollup
-from changelake.schemas import MEASURES
-from changelake.sinks import fs
+from changelake.schemas import PARTIALS, ROLLUP_COLUMNS
+from changelake.sinks.lake import partition_names, read_lake_table, replace_by_key, replace_partitions
 
-ROLLUP_SCHEMA = T.StructType(
-    [T.StructField("window_start", T.TimestampType()), T.StructField("wiki", T.StringType())]
-    + [T.StructField(m, T.LongType()) for m in MEASURES]
-)
-LOG_SCHEMA = T.StructType([T.StructField("dt", T.StringType()), T.StructField("hour", T.StringType())])
+SHARES = T.StructType([PARTIALS[name] for name in (*ROLLUP_COLUMNS, "dt", "hour")])
+WHOLE_DAY = "all"
 
 
-def _version_dir(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/versions/v={version}"
+def merged_partitions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the merged partitions, such as ``dt=2026-03-02/hour=05``; a folded
+    day has the hour ``all``."""
+    return partition_names(spark, root)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    found = []
-    for path in fs.list_dirs(spark, root.rstrip("/") + "/versions"):
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("v=") and fs.exists(spark, path + "/rollup/_SUCCESS") and fs.exists(spark, path + "/merged/_SUCCESS"):
-            found.append(int(name[2:]))
-    return sorted(found)
+def _folded_days(spark: SparkSession, root: str) -> list[str]:
+    return [name[len("dt=") : -len(f"/hour={WHOLE_DAY}")] for name in merged_partitions(spark, root) if name.endswith(f"/hour={WHOLE_DAY}")]
 
 
-def read_rollup(spark: SparkSession, root: str) -> DataFrame:
-    versions = _versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], ROLLUP_SCHEMA)
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(_version_dir(root, versions[-1]) + "/rollup")
+def merge_partitions(spark: SparkSession, root: str, partials: DataFrame) -> None:
+    """Merge whole (dt, hour) partitions of partials; those of folded days are
+    merged already."""
+    new = partials.where(~F.col("dt").isin(_folded_days(spark, root)))
+    replace_by_key(rollup(new, ["window_start", "wiki", "dt", "hour"]), root, SHARES, ["dt", "hour"])
 
 
-def merged_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """The (dt, hour) partitions merged into the newest complete version."""
-    versions = _versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(_version_dir(root, versions[-1]) + "/merged")
+def fold_days(spark: SparkSession, root: str, before: str) -> None:
+    """Fold each day before ``before`` (yyyy-MM-dd) into one share."""
+    hours = [name for name in merged_partitions(spark, root) if name[len("dt=") :] < before and not name.endswith(f"/hour={WHOLE_DAY}")]
+    shares = read_lake_table(spark, root, SHARES).where((F.col("dt") < before) & (F.col("hour") != WHOLE_DAY))
+    replace_partitions(rollup(shares, ["window_start", "wiki", "dt"]).withColumn("hour", F.lit(WHOLE_DAY)), root, SHARES, hours)
 
 
-def merge_partitions(spark: SparkSession, root: str, partials: DataFrame) -> int:
-    """Merge the partials' (dt, hour) partitions that are not merged yet into
-    the rollup; returns the new version (the current one if nothing is new)."""
-    versions = _versions(spark, root)
-    current = versions[-1] if versions else 0
-    done = merged_partitions(spark, root)
-    new_rows = partials.join(done, ["dt", "hour"], "left_anti")
-    new_parts = new_rows.select("dt", "hour").distinct()
-    if new_parts.isEmpty():
-        return current
-    combined = rollup(read_rollup(spark, root).unionByName(rollup(new_rows).select(*ROLLUP_SCHEMA.fieldNames())))
-    target = _version_dir(root, current + 1)
-    combined.write.mode("overwrite").parquet(target + "/rollup")
-    done.unionByName(new_parts).write.mode("overwrite").parquet(target + "/merged")
-    return current + 1
+def read_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return rollup(read_lake_table(spark, root, SHARES))
