@@ -193,17 +193,25 @@ def _between_groups(spark: SparkSession, texts: DataFrame, width: int, percent:
     uses[slots["slot"].to_numpy()] = slots["uses"].to_numpy()
     rows = texts.select("doc_id", "group", "text").mapInPandas(_rare_shingles(width, percent, uses), "shingle long, doc_id long, group long, n long, place long, short boolean")
     rows = saved(spark, rows, "rare-shingles")
-    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"))
-    crowds = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("main"), (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("size"), F.max("short").alias("short"))
+    crowds = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("size", "group")).alias("main"), (F.sum("size") - F.max("size")).alias("others"), F.max("short").alias("short"))
+    # What a family of texts has in common is short for none of them.
+    crowds = crowds.where("others > 0 and short").drop("short")
     # A crowded shingle's comparisons are dealt over several tasks.
     rows = saved(spark, rows.join(crowds.withColumn("parts", (F.col("others") / 50).cast("int") + 1), "shingle"), "shared-shingles")
-    one = rows.where("group != main").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-    other = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    fits = f"""x.group != y.group and {percent} * greatest(x.n, y.n) <= 100 * least(x.n, y.n)
-        and (x.short and x.n <= y.n or y.short and y.n <= x.n)
+    # Of two similar texts, the one with fewer shingles holds the shared one short.
+    fits = f"""x.group != y.group and x.n <= y.n and {percent} * y.n <= 100 * x.n
         and {100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)"""
-    pairs = one.alias("x").join(other.alias("y"), F.expr(f"x.shingle = y.shingle and x.part = y.part and {fits}"))
-    return _ordered(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    outside, short = F.col("group") != F.col("main"), F.col("short")
+    part, parts = F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+    def met(one: DataFrame, other: DataFrame) -> DataFrame:
+        pairs = one.alias("x").join(other.alias("y"), F.expr(f"x.shingle = y.shingle and x.part = y.part and {fits}"))
+        return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+    few = met(rows.where(short & outside).withColumn("part", part), rows.withColumn("part", parts))
+    main = met(rows.where(short & ~outside).withColumn("part", parts), rows.where(outside).withColumn("part", part))
+    return _ordered(few.union(main))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

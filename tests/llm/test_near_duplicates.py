@@ -1,7 +1,7 @@
 import random
 
 from changelake.llm.components import connected_components
-from changelake.llm.near_duplicates import near_duplicate_groups, shingle_set, words_of
+from changelake.llm.near_duplicates import _between_groups, near_duplicate_groups, shingle_set, words_of
 
 
 def brute_groups(rows, width, percent):
@@ -47,6 +47,14 @@ def test_links_inside_a_family_below_the_limit(spark, docs_of):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark, docs_of):
+    # Each text has the template and words of its own: too few in common to link.
+    texts = [(i, 0, " ".join([*(f"t{n}" for n in range(300)), *(f"o{i}_{n}" for n in range(34))])) for i in range(400)]
+    rows = [(i, i, text) for i, _, text in texts]
+    pairs = _between_groups(spark, spark.createDataFrame(rows, "doc_id long, group long, text string"), 1, 85)
+    assert pairs.count() < len(rows)
+
+
 def test_many_copies_and_empty_table(spark, docs_of):
     same = [(i, "the same few words again and again") for i in range(500)]
     found = near_duplicate_groups(spark, docs_of([*same, (None, "the same few words again and again")])).collect()
