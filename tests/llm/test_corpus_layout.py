@@ -72,6 +72,16 @@ def test_shards_are_even_and_keep_links(spark, docs_of):
     assert shard_documents(spark, docs_of([]), F.col("text"), shards=7).count() == 0
 
 
+def test_a_group_of_a_third_fills_few_shards(spark, docs_of):
+    rows = [(i, "the hot text") for i in range(4000)] + [(i, f"text {i}") for i in range(4000, 10_000)] + [(i, f"copy {i // 8}") for i in range(10_000, 12_000)]
+    found = shard_documents(spark, docs_of(rows), F.col("text"), shards=40).select("text", "shard").collect()
+    counts = [sum(r.shard == k for r in found) for k in range(40)]
+    assert max(counts) - min(counts) <= 1
+    # 14 shards would be enough if nothing else were in them.
+    hot = sorted((sum(r.shard == k and r.text == "the hot text" for r in found) for k in range(40)), reverse=True)
+    assert sum(hot[:16]) >= 0.97 * 4000 and hot[20:] == [0] * 20, hot
+
+
 def test_pipeline_on_odd_tables(spark, odd):
     out = corpus_pipeline.run(spark, odd)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
