@@ -55,8 +55,6 @@ def test_leaked_passages_and_edited_copies(spark, docs_of):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (2, 7)}
     first = next(r for r in found if r.doc_id == 1)
     assert (first.score, first.first_word, first.n_words) == (1.0, 80, 40)
-    blocks = leaked_passages(spark, docs_of(rows), benchmark, block_words=10).collect()
-    assert {(r.doc_id, r.item_id) for r in blocks} == {(1, 7), (2, 7)}
     assert leaked_passages(spark, docs_of(rows), benchmark.limit(0)).count() == 0
 
 
@@ -75,6 +73,42 @@ def test_leaked_passages_with_many_edits(spark, docs_of):
     assert found == {0: (2 * 32 - 7) / 80, 1: (2 * 27 - 13) / 80, 2: (2 * 39 - 38) / 80}
 
 
+def test_leaked_passages_equal_an_alignment_of_all_pairs(spark, docs_of):
+    """Few different words, so that chance matches lie close to the limit."""
+    rng = random.Random(3)
+    words = lambda n: [f"w{min(rng.randrange(60), rng.randrange(60))}" for _ in range(n)]
+    items = [(i, words(rng.choice([1, 2, 3, 4, 9, 20, 45]))) for i in range(30)]
+
+    def edit(item):
+        out = []
+        for word in item:
+            out += rng.choice([[word]] * 5 + [[], ["new"], [word, "new"]])
+        return out
+
+    docs = [(i, words(rng.randrange(60)) + edit(rng.choice(items)[1]) + words(rng.randrange(60))) for i in range(120)]
+    docs += [(None, items[8][1]), (2**60 + 1, items[9][1]), *((200 + i, item) for i, item in items)]
+
+    def score(item, doc):
+        row, best = [0] * (len(doc) + 1), 0
+        for a in item:
+            new = [0]
+            for at, b in enumerate(doc):
+                new.append(max(0, row[at] + (2 if a == b else -1), row[at + 1] - 1, new[at] - 1))
+            row, best = new, max(best, *new)
+        return best
+
+    expected = {}
+    for doc_id, doc in docs:
+        for item_id, item in items:
+            share = score(item, doc) / (2 * len(item)) if len(item) > 2 else float(item == doc)
+            if share >= 0.5 and share * len(item) * 2 > (4 if len(item) > 2 else 0):
+                expected[doc_id, item_id] = share
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = leaked_passages(spark, docs_of([(i, " ".join(doc)) for i, doc in docs]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected
+    assert len(expected) > 80
+
+
 def test_toxicity_folds_variants_and_spares_phrases(spark, docs_of):
     texts = ["what an idiot", "what an 1d10t", "what an іdіоt", "put it in the trash can", "a quiet day", *ODD_TEXTS]
     found = docs_of(list(enumerate(texts))).select("doc_id", toxicity_of(F.col("text"), {}).alias("score")).collect()
