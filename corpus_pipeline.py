@@ -29,9 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the benchmark."""
+    """Keep the documents that hold no item of the benchmark. Rows that share an
+    id, or have none, are judged by their own text."""
     leaks = leaked_passages(spark, docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = leaks.select(F.col("doc_id").alias("leaked_id"), "text_hash").distinct()
+    leaked = (F.xxhash64("text") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("leaked_id"))
+    return docs.join(leaks, leaked, "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
