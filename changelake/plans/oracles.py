@@ -1,6 +1,6 @@
 """The plain SQL statements kept beside the reports, by report name."""
 
-from changelake.plans import audits, dashboards, events, feed, health
+from changelake.plans import audits, dashboards, events, feed, health, related
 
 ORACLE_SQL: dict[str, str] = {
     "edits_per_minute": dashboards.EDITS_PER_MINUTE_SQL,
@@ -26,5 +26,6 @@ ORACLE_SQL: dict[str, str] = {
     "replayed_batches": audits.REPLAYED_BATCHES_SQL,
     "partials_events_reconcile": audits.PARTIALS_EVENTS_RECONCILE_SQL,
     "partition_key_skew": feed.PARTITION_KEY_SKEW_SQL,
+    "related_pages": related.RELATED_PAGES_SQL,
     "ingest_freshness": feed.INGEST_FRESHNESS_SQL,
 }

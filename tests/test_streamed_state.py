@@ -1,6 +1,7 @@
 """State that streams and merges keep, against plain Python over the same rows, for
 any order of arrival and after restarts."""
 
+import json
 import os
 import random
 import tempfile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from changelake.plans import feed, health, pages
 from changelake.schemas import EVENTS, EVENTS_COLUMNS
 from changelake.sources.tables import read_table
-from changelake.streaming import jobs, sessions
+from changelake.streaming import breaking, jobs, sessions
 
 GAP = timedelta(minutes=30)
 
@@ -85,6 +86,42 @@ def test_distinct_counts_are_corrected_by_earlier_copies(spark, data_root):
     assert found == want
 
 
+def plain_bursts(rows):
+    first, pages, found = {}, {}, set()
+    for r in rows:
+        first[r.event_id] = min(r, first.get(r.event_id, r), key=lambda r: r.seq)
+    for r in first.values():
+        if r.event_type in ("edit", "new") and not r.is_bot and r.title is not None and r.user is not None:
+            pages.setdefault((r.wiki, r.title), []).append((r.event_time, r.user))
+    for page, own in pages.items():
+        between = lambda a, b: [user for when, user in own if a <= when <= b]
+        hot = sorted({when for when, _ in own if len(set(between(when - GAP, when))) >= 3})
+        cuts = [0, *(n for n in range(1, len(hot)) if hot[n] - hot[n - 1] > GAP), len(hot)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                users = between(hot[a] - GAP, hot[b - 1])
+                found.add((*page, hot[a], hot[b - 1], len(set(users)), len(users)))
+    return found
+
+
+def test_bursts_follow_every_trigger(spark):
+    """Changes made up for the test, dense enough for bursts across midnight; some
+    come twice, with another page or time in the earlier copy."""
+    rng = random.Random(9)
+    lines = []
+    for seq in range(700):
+        when = datetime(2026, 3, 1, 18, tzinfo=timezone.utc) + timedelta(minutes=5 * rng.randrange(150))
+        payload = {"meta": {"id": f"e{rng.randrange(600)}"}, "timestamp": int(when.timestamp()), "wiki": "w", "title": rng.choice("abcdef"), "user": rng.choice("uvwxyz"), "type": rng.choice(["edit", "edit", "new", "log"]), "bot": rng.random() < 0.1}
+        lines.append((seq, seq // 50, when, when, "shard", "w", json.dumps(payload)))
+    feed_rows = spark.createDataFrame(lines, "seq long, batch_no long, arrived_at timestamp, polled_at timestamp, shard_id string, partition_key string, payload string")
+    source, root = new_folder("tables"), new_folder("bursts")
+    for part in (2, 0, 1):
+        feed_rows.where(F.col("seq") % 3 == part).coalesce(1).write.mode("append").parquet(source + "/change_feed.parquet")
+        found = {tuple(r) for r in breaking.breaking_pages(spark, source, root).collect()}
+        assert found == plain_bursts(feed.FeedBatches(read_table(spark, source, "change_feed")).valid.collect())
+    assert len(found) > 10 and any(r[2].date() != r[3].date() for r in found)
+
+
 def test_pages_merged_in_any_order(spark, data_root):
     rows = read_table(spark, os.path.join(data_root, "odd"), "landed_events")
     want = {}
