@@ -1,7 +1,7 @@
 """Text quality by co-training of two views.
 
-One classifier sees only what the text looks like, the other only what is known
-about the page: source, language, size and layout. Each round, either one
+One classifier sees only the text, its looks and its words, the other only what is
+known about the page: source, language, size and layout. Each round, either one
 labels the documents it is sure of, and the other learns from them too. In the
 end both are calibrated on labels that neither has seen, and combined."""
 
@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,19 +23,23 @@ from changelake.sources.tables import read_table
 
 VIEWS = ("text", "page")
 BUCKETS = 32
+WORD_BUCKETS = 64
 _NOT = {name: bytes(set(range(256)) - set(chars.encode())) for name, chars in {"upper": string.ascii_uppercase, "digit": string.digits, "sign": string.punctuation}.items()}
 
 
 def text_traits(text: str) -> list[float]:
     """Shares of capitals, digits and signs, of distinct words, of words equal
-    to the one before, and the mean word length."""
+    to the one before, and the mean word length; then how the distinct words,
+    lower-cased, spread over hashed buckets."""
     data, words = text.encode("utf-8", "surrogatepass"), text.split()
     n = max(1, len(words))
     shares = [len(data.translate(None, drop)) / max(1, len(data)) for drop in _NOT.values()]
     repeats = sum(map(str.__eq__, words, words[1:])) / n
     # Long texts repeat words by nature: compare with what their length allows.
     distinct = len(set(words)) / n**0.8
-    return [*shares, min(distinct, 2.0), repeats, min(len(text) / n, 40.0) / 10]
+    content = np.fromiter(map(crc32, set(data.lower().split())), dtype=np.int64)
+    spread = np.bincount(content % WORD_BUCKETS, minlength=WORD_BUCKETS) / max(1, len(content))
+    return [*shares, min(distinct, 2.0), repeats, min(len(text) / n, 40.0) / 10, *spread.tolist()]
 
 
 def _traits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,7 +58,7 @@ def page_traits() -> Column:
 
 def _fit(rows: DataFrame, features: Column, label: str) -> LogisticRegressionModel:
     data = rows.select(array_to_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
-    return LogisticRegression(maxIter=15, regParam=1e-4).fit(data)
+    return LogisticRegression(maxIter=15, regParam=3e-3).fit(data)
 
 
 def _margin(model: LogisticRegressionModel, features: Column) -> Column:
