@@ -178,6 +178,13 @@ def partition_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(_current(spark, path.rstrip("/"))[1])
 
 
+def partition_folders(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+    """The folders that hold the rows of the named partitions."""
+    path = path.rstrip("/")
+    partitions = _current(spark, path)[1]
+    return [f"{path}/version={version}/{name}" for name in names for version in partitions.get(name, [])]
+
+
 def replace_partitions(df: DataFrame, path: str, schema: T.StructType, gone: list[str], partition_by: list[str] = ["dt", "hour"]) -> None:
     """Land ``df`` as new partitions in place of those named in ``gone``."""
     path = path.rstrip("/")
