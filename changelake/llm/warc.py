@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
+from changelake.llm.common import saved
 from changelake.session import fresh_dir
 from changelake.sources.tables import read_table
 
@@ -228,7 +229,8 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str) -> None:
     html = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", html.alias("payload"), F.sha1(html).alias("sha1"))
     first = pages.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    joined = pages.join(first.select("sha1", "first_id"), "sha1", "left")
+    # Saved first, so that a body of very many pages can be split over tasks in the join.
+    joined = pages.join(saved(spark, first.select("sha1", "first_id"), "shared-bodies"), "sha1", "left")
     uri = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     records = joined.select(
         uri("page_id").alias("record_id"),
