@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.functions.columns import present_string, strict_json, variant_field
 from changelake.session import fresh_dir
+from changelake.sinks.records import publish, read_records
 from changelake.sources import sse
 from changelake.sources.tables import read_table
 
@@ -68,21 +69,10 @@ def keyed_records(events: DataFrame) -> DataFrame:
     )
 
 
-def publish(records: DataFrame, path: str) -> int:
-    """Deliver keyed records to a key/value sink folder: hash-routed by key,
-    in ordinal order within each key.  Returns the number published, which
-    the write itself counts."""
-    published = Observation("published")
-    counted = records.observe(published, F.count(F.lit(1)).alias("records"))
-    counted.repartition("key").sortWithinPartitions("key", "ordinal").write.mode("overwrite").parquet(path)
-    return published.get["records"]
-
-
 def capture_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish captured events as keyed records and return what was delivered.
-    Their number is written to a metrics table beside the records."""
+    The log keeps their number with the delivery's name."""
     records = keyed_records(sse.capture_events(captures(spark, tables_dir)))
-    path = fresh_dir(spark, "capture-publish")
-    published = publish(records, path + "/records")
-    spark.createDataFrame([(published,)], "published long").write.parquet(path + "/metrics")
-    return spark.read.parquet(path + "/records").select("capture_id", "event_no", "ordinal", "key", "value")
+    log = fresh_dir(spark, "capture-publish")
+    publish(records, log, "captures")
+    return read_records(spark, log).select("capture_id", "event_no", "ordinal", "key", "value")

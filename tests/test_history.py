@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from changelake.operators.partials import rollup
-from changelake.plans import captures, history
+from changelake.plans import history
 from changelake.plans.envelopes import envelope_ingest
 from changelake.plans.lake import backfill_ingest, ndjson_landing
 from changelake.schemas import ENRICHED, ENRICHED_COLUMNS, EVENTS
@@ -86,9 +86,3 @@ def test_merging_an_hour_rewrites_no_other(spark, data_root):
     shares.merge_partitions(spark, root, partials.where(F.col("dt") == days[0]))
     assert rows(shares.read_rollup(spark, root)) == rows(rollup(partials))
     assert shares.merged_partitions(spark, root) == [*(f"dt={d}/hour=all" for d in days[:-1]), *(f"dt={days[-1]}/hour={h}" for h in hours)]
-
-
-def test_publishing_counts_what_it_writes(spark, data_root):
-    folder, path = os.path.join(data_root, "odd"), new_folder("records")
-    records = captures.keyed_records(captures.sse.capture_events(captures.captures(spark, folder)))
-    assert captures.publish(records, path) == spark.read.parquet(path).count() == records.count()
