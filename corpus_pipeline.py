@@ -1,6 +1,10 @@
 """Prepare a training corpus: drop toxic documents, near duplicates and test
 passages, mix the sources to their target weights and deal the result into
-shards."""
+shards.
+
+Every stage takes rows with nulls in any column, repeated rows and empty tables, and
+passes other columns on. An empty table gives an empty one. Rows that share a doc_id
+count as one document unless a stage says otherwise."""
 
 from __future__ import annotations
 
@@ -17,13 +21,16 @@ from changelake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that score below 0.7 for toxicity."""
+    """Keep the documents that score below 0.7 for toxicity. Each row is judged by
+    its own text, and a null text is harmless."""
     lexicon = learn_lexicon(spark, docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity_of(F.col("text"), lexicon) < 0.7)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each near-duplicate group."""
+    """Keep one document, that of the smallest id, of each near-duplicate group.
+
+    All rows with that id stay. So do rows without an id, and without words."""
     groups = near_duplicate_groups(spark, docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
@@ -38,14 +45,18 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as the mix asks for: up to three rows."""
+    """Take each document as often as the mix asks for: up to three rows.
+
+    Rows that share an id, or have none, are all taken as often as the one of them
+    that the mix takes most."""
     copies = mix_sources(spark, docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
     taken = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Deal the rows into 40 shards; equal texts stay together."""
+    """Deal the rows into 40 shards; equal texts stay together. Every row is dealt
+    once, whatever its id or text."""
     return shard_documents(spark, docs, F.xxhash64("text"), shards=40)
 
 
