@@ -65,7 +65,9 @@ def enrich_frame(df: DataFrame, keep: list[str], doc: str = "doc", ingested_at:
     {}; "a, else b" takes b when a is absent, and text fields take only
     JSON strings.  The work is staged (field lookups, then their kinds, then
     the columns) so each lookup runs once per row and the generated code
-    stays small.
+    stays small.  The columns come out of a one-element ``inline``, so filters
+    on them are not pushed below it, which would do all this work again for
+    each filter.
     """
     fields = df.select(
         *keep, F.col(ingested_at).cast("timestamp").alias("_ingested_at"),
@@ -77,8 +79,7 @@ def enrich_frame(df: DataFrame, keep: list[str], doc: str = "doc", ingested_at:
         *[present_string(F.col(n)).alias(n) for n in FALLBACK_FIELDS],
         *[F.to_json(F.col(n)).alias(f"{n}_json") for n in LOOSE_FIELDS],
     )
-    typed = kinded.select(
-        *keep,
+    columns = F.struct(
         F.coalesce(_present_text("_meta_id"), _present_text("_id")).alias("event_id"),
         epoch_to_timestamp(lenient_long(F.col("_timestamp"))).alias("event_time"),
         F.col("_type").alias("event_type"),
@@ -93,6 +94,7 @@ def enrich_frame(df: DataFrame, keep: list[str], doc: str = "doc", ingested_at:
         lenient_long(F.col("_length_new")).alias("length_new"),
         F.col("_ingested_at").alias("ingested_at"),
     )
+    typed = kinded.select(*keep, F.inline(F.array(columns)))
     return typed.select(
         *keep, *ENRICHED_COLUMNS[:12],
         byte_delta(F.col("length_new"), F.col("length_old")).alias("bytes_changed"),

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.columns import strict_json
-from changelake.operators.enrich import enrich_frame, reject_reason
 from changelake.operators.partials import measure_changes, rollup, with_window
-from changelake.plans.feed import FEED_META, FeedBatches
+from changelake.plans.feed import FeedBatches
 from changelake.schemas import ENRICHED, FEED, PARTIALS, ROLLUP_COLUMNS
-from changelake.session import configure, fresh_dir
+from changelake.session import configure, fresh_dir, shuffle_partitions
 from changelake.sinks.ingest import read_events, read_snapshot
 from changelake.sinks.lake import read_lake_table
 from changelake.sources.tables import stream_table, table_path
@@ -129,24 +127,31 @@ def watermarked_window_counts(spark: SparkSession, tables_dir: str, lateness: st
     run, the stream goes on where that ended."""
     configure(spark)
     root = root or fresh_dir(spark, "watermarked-counts")
-    stream = feed_stream(spark, feed_source(tables_dir), files_per_trigger)
-    parsed = stream.select(*FEED_META, strict_json(F.col("payload")).alias("doc")).where(F.col("doc").isNotNull())
-    rows = enrich_frame(parsed, FEED_META, "doc", "polled_at")
-    valid = rows.where(reject_reason(F.col("event_id"), F.col("event_time"), F.col("wiki")).isNull())
+    tasks = spark.sparkContext.defaultParallelism
     future = F.col("event_time") > F.col("arrived_at") + F.expr(f"INTERVAL {ahead}")
+
+    def valid(files: int | None, spread: int = 0) -> DataFrame:
+        feed = feed_stream(spark, feed_source(tables_dir), files)
+        return FeedBatches(feed.repartition(spread) if spread else feed).valid
+
+    # A trigger's few files are spread over all cores before they are parsed.
     counts = (
-        valid.where(~future).withWatermark("event_time", lateness)
+        valid(files_per_trigger, tasks).where(~future).withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", window_length).alias("w"), "wiki")
         .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "edit").alias("edits"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "wiki", "events", "edits")
     )
-    for name, rows in (("counts", counts), ("future", valid.where(future).select("seq", "event_id", "event_time", "arrived_at", "wiki"))):
-        query = (
-            rows.writeStream.outputMode("append").format("parquet")
-            .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoints/{name}")
-            .trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
+    # No watermark here, so these rows don't depend on how many files a trigger takes.
+    wrong_clocks = valid(None).where(future).select("seq", "event_id", "event_time", "arrived_at", "wiki")
+    # The open windows are few, and every trigger writes a state file for each partition.
+    with shuffle_partitions(spark, tasks):
+        for name, rows in (("counts", counts), ("future", wrong_clocks)):
+            query = (
+                rows.writeStream.outputMode("append").format("parquet")
+                .option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/_checkpoints/{name}")
+                .trigger(availableNow=True).start()
+            )
+            query.awaitTermination()
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, wiki string, events bigint, edits bigint"
     ).parquet(root + "/counts")

@@ -2,6 +2,7 @@
 out by hand."""
 
 import json
+import os
 import tempfile
 from datetime import datetime, timedelta
 
@@ -137,6 +138,24 @@ def test_watermark_drops_late_events_and_survives_wrong_clocks(spark):
     assert [r.event_id for r in spark.read.parquet(root + "/future").collect()] == ["wrong-clock"]
 
 
+def test_watermarked_counts_keep_few_state_files(spark, small_feed):
+    root, before = tempfile.mkdtemp(prefix="watermark-", dir="/tmp"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        jobs.watermarked_window_counts(spark, small_feed, root=root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    folders = [name for name in os.listdir(root + "/_checkpoints/counts/state/0") if name.isdigit()]
+    assert 0 < len(folders) <= spark.sparkContext.defaultParallelism
+
+
+def test_filters_do_not_repeat_the_enrichment(spark, small_feed):
+    rows = feed.feed_batches(spark, small_feed).valid.where("event_time > arrived_at and wiki != ''")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.meta.id") == plan.count("$.timestamp") == 1
+
+
 def test_streamed_counts_do_not_depend_on_files(spark):
     rows = [record(1, 1, "a", at(10)), record(2, 1, "a", at(10)), record(3, 1, "b", at(10, 3)), record(4, 2, "a", at(10))]
     whole, split = tables(spark, [rows]), tables(spark, [rows[:1], rows[1:3], rows[3:]])
