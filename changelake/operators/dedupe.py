@@ -18,7 +18,7 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dedupe_in_batch(valid: DataFrame, batch: str = "batch_no", order: str = "seq") -> DataFrame:
-    """Within each batch keep only the lowest-``order`` row per event_id,
-    even when later copies differ.  The same id in two batches stays in both."""
-    return first_per_key(valid, [batch, "event_id"], [order])
+def mark_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Add ``first``: whether a row is the first of its key group by ``order``."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("first", F.row_number().over(window) == 1)

@@ -24,7 +24,7 @@ from changelake.functions.columns import (
     variant_field,
     with_parsed_json,
 )
-from changelake.operators.dedupe import dedupe_in_batch, first_per_key
+from changelake.operators.dedupe import first_per_key, mark_first
 from changelake.operators.enrich import enrich_frame, reject_reason
 from changelake.operators.partials import measure_columns, rollup, with_window
 from changelake.schemas import ENRICHED_COLUMNS, EVENTS_COLUMNS, MEASURES, PARTIALS_COLUMNS
@@ -64,12 +64,22 @@ class FeedBatches:
         return self.received.where(F.col("reject_reason").isNull()).drop("reject_reason", "payload")
 
     @cached_property
-    def kept(self) -> DataFrame:
-        """Valid rows, first per event_id within each batch (lowest seq).
+    def judged(self) -> DataFrame:
+        """Every feed row, enriched, with ``received`` (its payload is JSON),
+        ``valid``, and ``first``: it has the lowest seq of the valid rows with
+        its event_id in its batch.
 
         Rows are dealt by batch once, which serves every later step per batch.
         A batch holds no more than the consumer reads at once, so none is hot."""
-        return dedupe_in_batch(self.valid.repartition("batch_no"))
+        parsed = self.parsed.withColumn("received", F.col("doc").isNotNull())
+        rows = enrich_frame(parsed, FEED_META + ["received"], "doc", "polled_at")
+        valid = F.col("received") & reject_reason(F.col("event_id"), F.col("event_time"), F.col("wiki")).isNull()
+        return mark_first(rows.withColumn("valid", valid).repartition("batch_no"), ["batch_no", "valid", "event_id"], ["seq"])
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """Valid rows, first per event_id within each batch (lowest seq)."""
+        return self.judged.where("valid and first").drop("received", "valid", "first")
 
     @cached_property
     def ranked_partials(self) -> DataFrame:
@@ -122,28 +132,17 @@ class FeedBatches:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Per batch counters; the law received = enriched + dropped + duplicates holds.
-
-        The feed is parsed once and its narrow rows are dealt by batch once."""
-        judged = self.parsed.withColumn("received", F.col("doc").isNotNull())
-        rows = enrich_frame(judged, FEED_META + ["received"], "doc", "polled_at")
-        reason = reject_reason(F.col("event_id"), F.col("event_time"), F.col("wiki"))
-        narrow = rows.select(
-            "batch_no", "polled_at", "received", (F.col("received") & reason.isNull()).alias("valid"),
-            "event_id", F.struct("seq", tumbling_window(F.col("event_time"), self.window_seconds).alias("window_start"), "wiki").alias("copy"),
-        ).repartition("batch_no")
-        per_id = narrow.groupBy("batch_no", "valid", F.when(F.col("valid"), F.col("event_id")).alias("event_id")).agg(
-            F.min("polled_at").alias("polled_at"), F.count_if("received").alias("received"), F.min("copy").alias("first"),
-        )
-        kept = F.col("valid")
-        return per_id.groupBy("batch_no").agg(
-            id_digest(F.array_sort(F.collect_list("event_id"))).alias("batch_id"),
+        """Per batch counters; the law received = enriched + dropped + duplicates holds."""
+        valid, kept = F.col("valid"), F.col("valid") & F.col("first")
+        window = F.struct(tumbling_window(F.col("event_time"), self.window_seconds).alias("window_start"), "wiki")
+        return self.judged.groupBy("batch_no").agg(
+            id_digest(F.array_sort(F.collect_list(F.when(kept, F.col("event_id"))))).alias("batch_id"),
             F.min("polled_at").alias("processed_at"),
-            F.sum("received").alias("received"),
+            F.count_if("received").alias("received"),
             F.count_if(kept).alias("enriched"),
-            F.coalesce(F.sum(F.when(~kept, F.col("received"))), F.lit(0)).cast("bigint").alias("dropped"),
-            F.coalesce(F.sum(F.when(kept, F.col("received") - 1)), F.lit(0)).cast("bigint").alias("duplicates"),
-            F.size(F.collect_set(F.when(kept, F.struct("first.window_start", "first.wiki")))).cast("bigint").alias("windows"),
+            F.count_if(F.col("received") & ~valid).alias("dropped"),
+            F.count_if(valid & ~F.col("first")).alias("duplicates"),
+            F.size(F.collect_set(F.when(kept, window))).cast("bigint").alias("windows"),
         )
 
 

@@ -41,21 +41,21 @@ def land(batches, lake: str, summary: DataFrame | None = None) -> None:
     """Write a FeedBatches' events, partials and summaries under ``lake``;
     ``summary`` replaces the batches' own summaries.
 
-    The kept rows feed both tables, so they are persisted for the two
-    writes instead of being decoded twice.
+    All three come from the same judged rows, which are persisted for the
+    writes instead of being decoded for each.
     """
-    kept = batches.kept.persist(StorageLevel.MEMORY_AND_DISK)
+    judged = batches.judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dated = (summary or batches.summary).withColumn("dt", F.date_format("processed_at", "yyyy-MM-dd")).withColumn(
             "hour", F.date_format("processed_at", "HH")
         )
-        replace_together(kept.sparkSession, lake, {
+        replace_together(judged.sparkSession, lake, {
             "events": TableWrite(batches.events_by_batch, EVENTS_STORED, BATCH_KEY),
             "partials": TableWrite(batches.partials_by_batch, PARTIALS_STORED, BATCH_KEY, ["batch_no", "window_start", "wiki"]),
             "batch_summary": TableWrite(dated, SUMMARY_WITH_PARTITIONS, BATCH_KEY),
         })
     finally:
-        kept.unpersist()
+        judged.unpersist()
 
 
 @dataclass

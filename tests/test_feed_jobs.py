@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changelake.plans import events, feed, lake, models
 from changelake.schemas import EVENTS, EVENTS_COLUMNS, FEED, PARTIALS
+from changelake.sinks.ingest import land
 from changelake.sinks.lake import read_lake_table, replace_by_key
 from changelake.streaming import jobs
 
@@ -156,6 +157,24 @@ def test_filters_do_not_repeat_the_enrichment(spark, small_feed):
     assert plan.count("$.meta.id") == plan.count("$.timestamp") == 1
 
 
+def counted(spark, folder):
+    """The feed of ``folder``, and a counter of how often a payload is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    rows = feed.read_table(spark, folder, "change_feed")
+    return feed.FeedBatches(rows.withColumn("payload", F.udf(read, "string").asNondeterministic()("payload"))), reads
+
+
+def test_landing_decodes_each_payload_once(spark, small_feed):
+    batches, reads = counted(spark, small_feed)
+    land(batches, tempfile.mkdtemp(prefix="lake-", dir="/tmp"))
+    assert reads.value == 7
+
+
 def test_streamed_counts_do_not_depend_on_files(spark):
     rows = [record(1, 1, "a", at(10)), record(2, 1, "a", at(10)), record(3, 1, "b", at(10, 3)), record(4, 2, "a", at(10))]
     whole, split = tables(spark, [rows]), tables(spark, [rows[:1], rows[1:3], rows[3:]])
