@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,12 +90,18 @@ def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     path = fresh_dir(spark, "change-history")
     captured = capture_events(captures(spark, tables_dir)).select("started_at", strict_json(F.col("payload")).alias("doc"))
-    history = unite_sources({
-        "landed_events": read_table(spark, tables_dir, "landed_events"),
-        "change_feed": feed_batches(spark, tables_dir).events,
-        "feed_envelopes": envelope_batches(feed_envelopes(spark, tables_dir)).events,
-        "delivery_lines": land_lines(read_table(spark, tables_dir, "delivery_lines"))[0],
-        "sse_captures": enrich_frame(captured, [], "doc", "started_at"),
-    })
-    history.write.parquet(path)
+    feed, envelopes = feed_batches(spark, tables_dir), envelope_batches(feed_envelopes(spark, tables_dir))
+    # A batch's rows are needed for its fingerprint and then for its events; they are decoded once.
+    kept = [batches.kept.persist(StorageLevel.MEMORY_AND_DISK) for batches in (feed, envelopes)]
+    try:
+        unite_sources({
+            "landed_events": read_table(spark, tables_dir, "landed_events"),
+            "change_feed": feed.events,
+            "feed_envelopes": envelopes.events,
+            "delivery_lines": land_lines(read_table(spark, tables_dir, "delivery_lines"))[0],
+            "sse_captures": enrich_frame(captured, [], "doc", "started_at"),
+        }).write.parquet(path)
+    finally:
+        for rows in kept:
+            rows.unpersist()
     return spark.read.schema(T.StructType([*ENRICHED.fields, T.StructField("source", T.StringType()), T.StructField("sources", T.LongType())])).parquet(path)

@@ -32,10 +32,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     ``payload`` = the decoded text.  Anything else is skipped."""
     data = F.col("data")
     well_formed = data.isNotNull() & (F.length(data) > 0) & data.rlike(STRICT_BASE64)
-    decoded = records.withColumn("_bytes", F.when(well_formed, F.unbase64(data)))
-    text = F.col("_bytes").cast("string")
-    valid = decoded.where(F.col("_bytes").isNotNull()).where(F.is_valid_utf8(text)).withColumn("payload", text)
-    return valid.where(strict_json(F.col("payload")).isNotNull()).drop("_bytes")
+    # Out of a generator, so that the filters don't decode the data again.
+    text = F.when(well_formed, F.unbase64(data)).cast("string").alias("payload")
+    decoded = records.select("*", F.inline(F.array(F.struct(text))))
+    return decoded.where(F.is_valid_utf8(F.col("payload"))).where(strict_json(F.col("payload")).isNotNull())
 
 
 def envelope_decode(envelopes: DataFrame) -> DataFrame:

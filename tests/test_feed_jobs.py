@@ -9,8 +9,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from changelake.plans import events, feed, lake, models
-from changelake.schemas import EVENTS, EVENTS_COLUMNS, FEED, PARTIALS
+from changelake.plans import events, feed, history, lake, models
+from changelake.schemas import EVENTS, EVENTS_COLUMNS, FEED, PARTIALS, TABLES
 from changelake.sinks.ingest import land
 from changelake.sinks.lake import read_lake_table, replace_by_key
 from changelake.streaming import jobs
@@ -175,6 +175,15 @@ def test_landing_decodes_each_payload_once(spark, small_feed):
     assert reads.value == 7
 
 
+def test_history_decodes_each_payload_once(spark, small_feed, monkeypatch):
+    batches, reads = counted(spark, small_feed)
+    for name in ("landed_events", "feed_envelopes", "delivery_lines", "sse_captures"):
+        spark.createDataFrame([], TABLES[name]).write.mode("overwrite").parquet(f"{small_feed}/{name}")
+    monkeypatch.setattr(history, "feed_batches", lambda *_: batches)
+    assert {r.event_id for r in history.change_history(spark, small_feed).collect()} == {"a", "b", "c"}
+    assert reads.value == 7
+
+
 def test_streamed_counts_do_not_depend_on_files(spark):
     rows = [record(1, 1, "a", at(10)), record(2, 1, "a", at(10)), record(3, 1, "b", at(10, 3)), record(4, 2, "a", at(10))]
     whole, split = tables(spark, [rows]), tables(spark, [rows[:1], rows[1:3], rows[3:]])
